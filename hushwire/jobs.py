@@ -313,3 +313,73 @@ def sender_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def hourly_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return an.hourly_counts(mod.message_audit(_feeds(spark, base_dir)))
+
+
+# ------------------------------------------------------------ streams
+
+def _feed_paths(base_dir: str, feeds=fd.FEEDS) -> dict[str, str]:
+    return {feed: fd.table_path(base_dir, feed) for feed in feeds}
+
+
+def stream_moderate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The three feeds read as streams and moderated; returns the accumulated output."""
+    from hushwire.session import work_dir
+    from hushwire.streaming import moderation as sm
+    root = work_dir(spark, "stream_moderate")
+    sm.run(spark, _feed_paths(base_dir), root, flush=True)
+    return sm.delivered(spark, root)
+
+
+def stream_resume(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Moderation stream stopped and restarted from its checkpoint before the final run."""
+    from hushwire.session import work_dir
+    from hushwire.streaming import moderation as sm
+    root = work_dir(spark, "stream_resume")
+    sm.run(spark, _feed_paths(base_dir), root, flush=False)
+    sm.run(spark, _feed_paths(base_dir), root, flush=True)
+    return sm.delivered(spark, root)
+
+
+def stream_message_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    from hushwire.session import work_dir
+    from hushwire.streaming import moderation as sm
+    root = work_dir(spark, "stream_message_audit")
+    sm.run(spark, _feed_paths(base_dir), root, flush=True)
+    return sm.audit(spark, root)
+
+
+def stream_hourly_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    from hushwire.session import work_dir
+    from hushwire.streaming import moderation as sm
+    root = work_dir(spark, "stream_hourly_counts")
+    sm.run(spark, _feed_paths(base_dir), root, flush=True)
+    sm.hourly_counts_stream(spark, root)
+    return sm.hourly(spark, root)
+
+
+def stream_block_lists(spark: SparkSession, base_dir: str) -> DataFrame:
+    from hushwire.session import work_dir
+    from hushwire.streaming import moderation as sm
+    root = work_dir(spark, "stream_block_lists")
+    sm.run_rules(spark, fd.table_path(base_dir, fd.BLOCKS), root, "edges")
+    return sm.edges(spark, root)
+
+
+def stream_dictionary(spark: SparkSession, base_dir: str) -> DataFrame:
+    from hushwire.session import work_dir
+    from hushwire.streaming import moderation as sm
+    root = work_dir(spark, "stream_dictionary")
+    sm.run_rules(spark, fd.table_path(base_dir, fd.WORDS), root, "terms")
+    return sm.terms(spark, root)
+
+
+def stream_dedupe_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    from hushwire.session import work_dir
+    from hushwire.streaming import moderation as sm
+    return sm.run_dedupe(spark, _feed_paths(base_dir), work_dir(spark, "stream_dedupe_events"))
+
+
+def stream_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    from hushwire.session import work_dir
+    from hushwire.streaming import moderation as sm
+    return sm.run_rejects(spark, _feed_paths(base_dir, (fd.MESSAGES, fd.BLOCKS)), work_dir(spark, "stream_rejects"))
