@@ -12,8 +12,9 @@ The decoder is built from JVM-side expressions only:
 * a strict regular expression recognises a flat object and captures it; all
   quantifiers are possessive, so matching long texts neither backtracks nor
   recurses;
-* the name and value tokens are pulled out with ``regexp_extract_all``;
-* string tokens are unescaped by Spark's JSON reader;
+* one ``regexp_replace`` rewrites its pairs as a JSON array of
+  [name, value text, null marker] triples, which Spark's JSON reader
+  unescapes;
 * records that are not flat objects are told apart (bad syntax versus a nested
   value) by Spark's JSON reader in strict mode.
 
@@ -29,15 +30,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _WS = r"[ \t\n\r]*+"
-_STR = r'"(?:[^"\\\x00-\x1f]++|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*+"'
+_CONTENT = r'(?:[^"\\\x00-\x1f]++|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*+'
+_STR = rf'"{_CONTENT}"'
 _NUM = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
 _SCALAR = rf"(?:{_STR}|{_NUM}|true|false|null)"
 _PAIR = rf"{_WS}{_STR}{_WS}:{_WS}{_SCALAR}{_WS}"
 
 # Captures a flat JSON object at the start of the text (after whitespace).
 FLAT_OBJECT = rf"^{_WS}(\{{(?:{_PAIR}(?:,{_PAIR})*+|{_WS})\}})"
-# One name/value pair, name in group 1, raw value token in group 2.
-PAIR_TOKENS = rf"({_STR}){_WS}:{_WS}({_SCALAR})"
+# One name/value pair: the name in group 1; the value's inner text in group 2
+# (string), 3 (number or boolean) or 4 (null).
+PAIR_PARTS = rf'({_STR}){_WS}:{_WS}(?:"({_CONTENT})"|({_NUM}|true|false)|(null))'
+# Rewrites a pair as the JSON array [name, value as a string, "null" or ""].
+PAIR_AS_TRIPLE = '[$1,"$2$3","$4"]'
+
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -57,59 +63,54 @@ BAD_FIELD = "bad_field"
 MISSING_FIELD = "missing_field"
 
 
-def _unescape_tokens(tokens: Column) -> Column:
-    """Decode an array of JSON scalar tokens to strings, numbers kept as written."""
-    parsed = F.from_json(F.concat(F.lit("["), F.array_join(tokens, ","), F.lit("]")), "array<string>")
-    return F.zip_with(
-        tokens, parsed,
-        lambda raw, dec: F.when(raw == "null", F.lit(None).cast("string"))
-        .when(F.substring(raw, 1, 1) == '"', dec)
-        .otherwise(raw),
-    )
-
-
 def decode_flat_records(df: DataFrame, value: str, fields: list[str], required: list[str],
                         reason: str = "reason") -> DataFrame:
     """Add ``reason`` and one string column per field for the raw record column ``value``.
 
-    ``reason`` is null for accepted records; field columns are only meaningful
-    when it is.  Intermediate columns are staged so that every regular
-    expression runs once per row.
+    ``reason`` is null for accepted records; field columns are null for
+    rejected ones.  A flat object is rewritten in one regex pass into a JSON
+    array of [name, value-as-string, null-marker] triples, which Spark's JSON
+    reader then unescapes in one pass; numbers and booleans thereby keep the
+    text they were written with.
     """
     v = F.col(value)
-    tmp = "_jr_"
-    staged = (
-        df.withColumn(tmp + "obj", F.regexp_extract(v, FLAT_OBJECT, 1))
-        .withColumn(tmp + "names", _unescape_tokens(
-            F.regexp_extract_all(F.col(tmp + "obj"), F.lit(PAIR_TOKENS), F.lit(1))))
-        .withColumn(tmp + "values", _unescape_tokens(
-            F.regexp_extract_all(F.col(tmp + "obj"), F.lit(PAIR_TOKENS), F.lit(2))))
-    )
-    pairs = F.zip_with(F.col(tmp + "names"), F.col(tmp + "values"),
-                       lambda n, x: F.struct(n.alias("n"), x.alias("v")))
-    staged = staged.withColumn(tmp + "pairs", pairs)
+    obj = F.regexp_extract(v, FLAT_OBJECT, 1)
+    rewritten = F.regexp_replace(obj, PAIR_PARTS, PAIR_AS_TRIPLE)
+    as_array = F.concat(F.lit("["), F.expr("substring(_jr_rw, 2, length(_jr_rw) - 2)"), F.lit("]"))
+    staged = (df.withColumn("_jr_obj", obj).withColumn("_jr_rw", rewritten)
+              .withColumn("_jr_pairs", F.when(F.col("_jr_obj") != "", F.from_json(as_array, "array<array<string>>"))))
+    pairs = F.col("_jr_pairs")
+    # last pair of each name: [name, value text, "null" marker]
+    def last_pair(name: str) -> Column:
+        return F.try_element_at(F.filter(pairs, lambda p: p[0] == F.lit(name)), F.lit(-1))
+
+    staged = staged.select("*", *[last_pair(f).alias("_jr_f_" + f) for f in fields])
 
     def field(name: str) -> Column:
-        hit = F.filter(F.col(tmp + "pairs"), lambda p: p["n"] == F.lit(name))
-        return F.try_element_at(hit, F.lit(-1))["v"]
+        hit = F.col("_jr_f_" + name)
+        return F.when(hit[2] != "null", hit[1])
 
-    staged = staged.select("*", *[field(f).alias(f) for f in fields])
     allowed = F.array(*[F.lit(f) for f in fields])
-    unknown_name = F.exists(F.col(tmp + "names"), lambda n: ~F.array_contains(allowed, n))
+    unknown_name = F.exists(pairs, lambda p: ~F.array_contains(allowed, p[0]))
     missing = F.lit(False)
     for r in required:
-        missing = missing | F.col(r).isNull()
+        missing = missing | field(r).isNull()
     trimmed = F.regexp_replace(v, r"^[ \t\n\r]+|[ \t\n\r]+$", "")
     strict = F.from_json(v, "_probe string, _corrupt string", _STRICT_JSON)
     strict_object = strict.isNotNull() & strict["_corrupt"].isNull()
-    obj = F.col(tmp + "obj")
     why = (
         F.when(v.isNull() | (trimmed == "") | (trimmed == "null"), F.lit(NULL_VALUE))
-        .when(obj != "", F.when(unknown_name, F.lit(BAD_FIELD)).when(missing, F.lit(MISSING_FIELD)))
+        .when(pairs.isNotNull(), F.when(unknown_name, F.lit(BAD_FIELD)).when(missing, F.lit(MISSING_FIELD)))
         .when(strict_object, F.lit(BAD_FIELD))
         .otherwise(F.lit(BAD_JSON))
     )
-    return staged.withColumn(reason, why).drop(tmp + "obj", tmp + "names", tmp + "values", tmp + "pairs")
+    staged = staged.withColumn("_jr_why", why)
+    ok = F.col("_jr_why").isNull()
+    result = F.struct(F.col("_jr_why").alias(reason), *[F.when(ok, field(f)).alias(f) for f in fields])
+    # The result comes out of a generator: a later filter on it (keeping only
+    # accepted records) then runs above the decoder instead of being pushed
+    # below it, where it would evaluate the whole decoder a second time.
+    return staged.select(*df.columns, F.inline(F.array(result)))
 
 
 def encode_flat_record(pairs: list[tuple[str, Column]]) -> Column:

@@ -64,17 +64,25 @@ def _fold_counting(text: Column, cands: Column) -> Column:
 
 
 def _candidates(text: Column, seq: Column | None, scope: Column | None, dictionary: Column,
-                firsts: Column) -> Column:
-    hit = F.array_intersect(lowered_word_runs(text), firsts)
+                wordless: Column, firsts: Column) -> Column:
+    """Sorted candidate terms of one row.
+
+    The row's tokens are computed once, intersected with the terms' first
+    runs (a hash intersection), and only the few hits are looked up in the
+    dictionary; terms without word characters are always candidates.
+    """
+    hits = F.array_intersect(lowered_word_runs(text), firsts)
+    by_token = F.flatten(F.transform(hits, lambda h: F.filter(dictionary, lambda d: d["first"] == h)))
+    both = F.concat(by_token, wordless)
 
     def keep(d):
-        cond = d["first"].isNull() | F.array_contains(hit, d["first"])
+        cond = F.lit(True)
         if seq is not None:
-            cond = (d["since"].isNull() | (d["since"] <= seq)) & cond
+            cond = d["since"].isNull() | (d["since"] <= seq)
         if scope is not None:
-            cond = (d["scope"] == scope.cast("string")) & cond
+            cond = cond & (d["scope"] == scope.cast("string"))
         return cond
-    return F.filter(dictionary, keep)
+    return F.array_sort(F.filter(both, keep))
 
 
 def choose_strategy(terms: DataFrame, strategy: str, max_broadcast_terms: int) -> str:
@@ -104,12 +112,14 @@ def mask_texts(df: DataFrame, terms: DataFrame, text: str = "text", seq: str | N
     seq_col = F.col(seq) if seq else None
     fold = _fold_counting if count_hits else _fold
     if plan == "broadcast":
-        dictionary = tab.agg(F.array_sort(F.collect_list(F.struct(*_TERM_FIELDS)))).scalar()
-        firsts = tab.agg(F.collect_set("first")).scalar()
+        worded = tab.filter(F.col("first").isNotNull())
+        dictionary = worded.agg(F.collect_list(F.struct(*_TERM_FIELDS))).scalar()
+        wordless = tab.filter(F.col("first").isNull()).agg(F.collect_list(F.struct(*_TERM_FIELDS))).scalar()
+        firsts = worded.agg(F.collect_set("first")).scalar()
         # Subqueries may not sit inside higher-order functions; bind them to columns first.
-        df = df.withColumn("_dict", dictionary).withColumn("_firsts", firsts)
+        df = df.withColumn("_dict", dictionary).withColumn("_wordless", wordless).withColumn("_firsts", firsts)
         cands = _candidates(F.col(text), seq_col, F.col(scope) if scope else None, F.col("_dict"),
-                            F.col("_firsts"))
+                            F.col("_wordless"), F.col("_firsts"))
         res = fold(F.col(text), cands)
     else:
         if seq is None:
