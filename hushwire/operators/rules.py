@@ -3,7 +3,8 @@
 Rules are only ever added.  A rule comes into force at its ``since``: the
 smallest ``seq`` of the accepted events that state it.  Both tables are built
 with hash aggregations (map-side partial step, then one shuffle on the rule
-key), so repeats of a rule collapse early.
+key), so repeats of a rule collapse early; the aggregation buffers are all
+fixed-width (``min``, ``min_by``, ``count``) so Spark keeps them hash-based.
 """
 
 from __future__ import annotations
@@ -40,9 +41,8 @@ def drop_blank_words(scanned_words: DataFrame) -> DataFrame:
 
 def dictionary(words: DataFrame) -> DataFrame:
     """Distinct terms: word, since, first_ts (ts of the introducing event), events."""
-    first = F.min(F.struct("seq", "ts")).alias("f")
-    return (words.groupBy("word").agg(first, F.count(F.lit(1)).alias("events"))
-            .select("word", F.col("f.seq").alias("since"), F.col("f.ts").alias("first_ts"), "events"))
+    return words.groupBy("word").agg(F.min("seq").alias("since"), F.min_by("ts", "seq").alias("first_ts"),
+                                     F.count(F.lit(1)).alias("events"))
 
 
 def dictionary_order(terms: DataFrame) -> DataFrame:
@@ -66,10 +66,8 @@ def dictionary_growth(terms: DataFrame) -> DataFrame:
 
 def block_edges(blocks: DataFrame) -> DataFrame:
     """Distinct directed edges: blocker, blocked, since, first_ts, events."""
-    first = F.min(F.struct("seq", "ts")).alias("f")
-    return (blocks.groupBy("blocker", "blocked").agg(first, F.count(F.lit(1)).alias("events"))
-            .select("blocker", "blocked", F.col("f.seq").alias("since"), F.col("f.ts").alias("first_ts"),
-                    "events"))
+    return blocks.groupBy("blocker", "blocked").agg(
+        F.min("seq").alias("since"), F.min_by("ts", "seq").alias("first_ts"), F.count(F.lit(1)).alias("events"))
 
 
 def block_lists(edges: DataFrame) -> DataFrame:
