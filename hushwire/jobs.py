@@ -383,3 +383,8 @@ def stream_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     from hushwire.session import work_dir
     from hushwire.streaming import moderation as sm
     return sm.run_rejects(spark, _feed_paths(base_dir, (fd.MESSAGES, fd.BLOCKS)), work_dir(spark, "stream_rejects"))
+
+
+def stream_late_rules(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Messages judged differently when rules count by arrival order rather than by seq."""
+    return mod.late_rule_verdicts(_feeds(spark, base_dir))

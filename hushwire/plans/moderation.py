@@ -184,3 +184,32 @@ class ConsoleFeeds(Feeds):
         topic = {fd.MESSAGES: console.TOPIC_MESSAGES, fd.BLOCKS: console.TOPIC_BLOCKS,
                  fd.WORDS: console.TOPIC_WORDS}[feed]
         return self._get(("scan", feed), lambda: console.topic_records(self._keyed, topic))
+
+
+def late_rule_verdicts(f: Feeds) -> DataFrame:
+    """Messages whose verdict differs when rules count by arrival instead of by seq.
+
+    The as-of machinery is reused with a different order: each event's
+    estimated arrival (:func:`hushwire.sources.feeds.arrivals`) stands in for
+    its seq, a rule's start becomes the arrival of its first event, and the
+    two verdicts are compared.
+    """
+    arr = {feed: fd.arrivals(fd.read_feed(f.spark, f.base_dir, feed)) for feed in fd.FEEDS}
+    by_seq = judge(f, as_of=True).select(
+        "seq", "key", "sender", "recipient",
+        F.when(F.col("blocked"), F.lit(BLOCKED)).otherwise(F.lit(DELIVERED)).alias("status_by_seq"),
+        F.col("masked_text").alias("text_by_seq"))
+    msgs = (f.messages().join(arr[fd.MESSAGES], "seq")
+            .withColumnRenamed("seq", "msg_seq").withColumnRenamed("arrival_us", "seq"))
+    edges = (f.blocks().join(arr[fd.BLOCKS], "seq").groupBy("blocker", "blocked")
+             .agg(F.min("arrival_us").alias("since")))
+    terms = f.words().join(arr[fd.WORDS], "seq").groupBy("word").agg(F.min("arrival_us").alias("since"))
+    by_arrival = judge_frames(msgs, edges, terms, as_of=True, mask_strategy="broadcast").select(
+        F.col("msg_seq").alias("seq"),
+        F.when(F.col("blocked"), F.lit(BLOCKED)).otherwise(F.lit(DELIVERED)).alias("status_by_arrival"),
+        F.col("masked_text").alias("text_by_arrival"))
+    both = by_seq.join(by_arrival, "seq")
+    differs = ((F.col("status_by_seq") != F.col("status_by_arrival"))
+               | ~F.col("text_by_seq").eqNullSafe(F.col("text_by_arrival")))
+    return both.filter(differs).select("seq", "key", "sender", "recipient", "status_by_seq", "status_by_arrival",
+                                       "text_by_seq", "text_by_arrival")

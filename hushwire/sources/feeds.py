@@ -93,37 +93,60 @@ def duplicate_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return out
 
 
+def _running_max(recs: DataFrame, cols: list[str], chunk: int, inclusive: bool) -> DataFrame:
+    """Running maxima of ``cols`` over offset order within each log partition.
+
+    Adds ``max_<col>`` for each column: the largest value among records with a
+    smaller offset (or smaller-or-equal with ``inclusive``).  A log has only a
+    handful of partitions, so this is a two-level prefix scan rather than one
+    window per partition: offsets are cut into chunks of ``chunk`` offsets,
+    each chunk gets its own running maximum (a bounded window) and the maxima
+    of all earlier chunks come from a small per-chunk summary.
+    """
+    recs = recs.withColumn("_chunk", F.floor(F.col("log_offset") / F.lit(chunk)))
+    summary = recs.groupBy("partition_no", "_chunk").agg(*[F.max(c).alias("_c_" + c) for c in cols])
+    before = Window.partitionBy("partition_no").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    prior = summary.select("partition_no", "_chunk", *[F.max("_c_" + c).over(before).alias("_p_" + c) for c in cols])
+    upto = 0 if inclusive else -1
+    within = (Window.partitionBy("partition_no", "_chunk").orderBy("log_offset")
+              .rowsBetween(Window.unboundedPreceding, upto))
+    out = recs
+    for c in cols:
+        out = out.withColumn("_w_" + c, F.max(c).over(within))
+    out = out.join(prior, ["partition_no", "_chunk"], "left")
+    for c in cols:
+        out = out.withColumn("max_" + c, F.greatest("_w_" + c, "_p_" + c))
+    return out.drop("_chunk", *["_w_" + c for c in cols], *["_p_" + c for c in cols])
+
+
+def arrivals(raw: DataFrame, chunk: int = 1 << 16) -> DataFrame:
+    """Estimated arrival of each event: seq and ``arrival_us``.
+
+    Records of a log partition arrive in offset order, and an on-time record
+    arrives within a second of its ts, so a record's arrival is taken as the
+    largest ts of its partition up to and including it.  An event arrives with
+    its first record.
+    """
+    recs = raw.dropDuplicates(["partition_no", "log_offset"]).select(
+        "seq", "partition_no", "log_offset", F.unix_micros("ts").alias("t"))
+    marked = _running_max(recs, ["t"], chunk, inclusive=True)
+    return marked.groupBy("seq").agg(F.min("max_t").alias("arrival_us"))
+
+
 def late_arrivals(spark: SparkSession, base_dir: str, chunk: int = 1 << 16) -> DataFrame:
     """Records that arrived after a record with a larger ``seq`` in their partition.
 
     A record is late when the largest ``seq`` among earlier offsets of its log
     partition exceeds its own; ``lag_us`` is how far its ``ts`` trails the
-    largest earlier ``ts``.  A log has only a handful of partitions, so the
-    running maximum is computed as a two-level prefix scan rather than one
-    window per log partition: offsets are cut into chunks of ``chunk``
-    offsets, each chunk gets its own running maximum (a bounded window) and
-    the maxima of all earlier chunks come from a small per-chunk summary.
+    largest earlier ``ts`` (see :func:`_running_max`).
     """
     out = None
     for feed in FEEDS:
-        recs = (read_feed(spark, base_dir, feed).dropDuplicates(["partition_no", "log_offset"])
-                .withColumn("chunk", F.floor(F.col("log_offset") / F.lit(chunk))))
-        summary = recs.groupBy("partition_no", "chunk").agg(F.max("seq").alias("c_seq"),
-                                                           F.max("ts").alias("c_ts"))
-        before = Window.partitionBy("partition_no").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-        prior = summary.select("partition_no", "chunk",
-                               F.max("c_seq").over(before).alias("p_seq"),
-                               F.max("c_ts").over(before).alias("p_ts"))
-        within = (Window.partitionBy("partition_no", "chunk").orderBy("log_offset")
-                  .rowsBetween(Window.unboundedPreceding, -1))
-        marked = (recs.withColumn("w_seq", F.max("seq").over(within))
-                  .withColumn("w_ts", F.max("ts").over(within))
-                  .join(prior, ["partition_no", "chunk"], "left")
-                  .withColumn("max_seq_before", F.greatest("w_seq", "p_seq"))
-                  .withColumn("max_ts_before", F.greatest("w_ts", "p_ts")))
-        late = marked.filter(F.col("max_seq_before") > F.col("seq")).select(
+        recs = read_feed(spark, base_dir, feed).dropDuplicates(["partition_no", "log_offset"])
+        marked = _running_max(recs.withColumn("t", F.unix_micros("ts")), ["seq", "t"], chunk, inclusive=False)
+        late = marked.filter(F.col("max_seq") > F.col("seq")).select(
             F.lit(feed).alias("feed"), "partition_no", "log_offset", "seq", "ts",
-            (F.unix_micros("max_ts_before") - F.unix_micros("ts")).alias("lag_us"),
+            (F.col("max_t") - F.col("t")).alias("lag_us"),
         )
         out = late if out is None else out.unionByName(late)
     return out
