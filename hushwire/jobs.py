@@ -210,6 +210,25 @@ def sink_moderated_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return mod.sink_records(mod.moderate(_feeds(spark, base_dir)))
 
 
+def sink_moderated(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Append each delivered message once to the output folder; returns the folder's contents.
+
+    Without ``out_dir`` a fresh folder below ``spark.checkpoint.dir`` is used.
+    """
+    from hushwire.session import work_dir
+    from hushwire.sources import sinks
+    out_dir = out_dir or work_dir(spark, "sink_moderated")
+    sinks.append_once(sink_moderated_records(spark, base_dir), out_dir, "seq")
+    return spark.read.parquet(out_dir)
+
+
+def upsert_moderated(spark: SparkSession, base_dir: str, table_dir: str) -> DataFrame:
+    """Merge a full moderation run into the output table at ``table_dir`` by seq; returns the table."""
+    from hushwire.sources import sinks
+    sinks.merge_new_rows(mod.moderate(_feeds(spark, base_dir)), table_dir, "seq")
+    return spark.read.parquet(table_dir)
+
+
 # ------------------------------------------------------------ console files
 
 def load_keyed_lines(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -55,3 +55,27 @@ def topic_records(keyed: DataFrame, topic: str) -> DataFrame:
     return (keyed.filter(F.col("topic") == topic)
             .select(F.col("line_id").alias("seq"), F.lit(None).cast("int").alias("partition_no"),
                     F.lit(None).cast("timestamp").alias("ts"), "key", "value"))
+
+
+# SQL statements of what the line loader returns, over console_lines; tests
+# run them on DuckDB and compare.
+
+_CLEAN_LINES_SQL = """
+SELECT line_id, file, line,
+       regexp_replace(regexp_replace(line, '^\\x{FEFF}', ''), '\\r$', '') AS clean
+FROM console_lines
+"""
+
+LOAD_KEYED_LINES_SQL = """
+SELECT line_id, split_part(file, '-', 1) AS topic,
+       substring(clean, 1, strpos(clean, ':') - 1) AS key,
+       substring(clean, strpos(clean, ':') + 1) AS value
+FROM (""" + _CLEAN_LINES_SQL + """)
+WHERE clean <> '' AND strpos(clean, ':') > 0
+"""
+
+REJECT_CONSOLE_LINES_SQL = """
+SELECT line_id, file, line, CASE WHEN clean = '' THEN 'empty' ELSE 'no_separator' END AS reason
+FROM (""" + _CLEAN_LINES_SQL + """)
+WHERE clean = '' OR strpos(clean, ':') = 0
+"""

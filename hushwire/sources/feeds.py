@@ -171,3 +171,85 @@ def partition_offsets(spark: SparkSession, base_dir: str) -> DataFrame:
         )
         out = part if out is None else out.unionByName(part)
     return out
+
+
+# SQL statements of what some of these jobs return, over the feeds registered
+# as views under their table names.  Tests run them on DuckDB and compare.
+
+DEDUPE_EVENTS_SQL = """
+SELECT * FROM (SELECT DISTINCT ON (seq) 'chat_messages' AS feed, seq, partition_no, log_offset, ts, key, value
+               FROM chat_messages ORDER BY seq, partition_no, log_offset)
+UNION ALL
+SELECT * FROM (SELECT DISTINCT ON (seq) 'block_events' AS feed, seq, partition_no, log_offset, ts, key, value
+               FROM block_events ORDER BY seq, partition_no, log_offset)
+UNION ALL
+SELECT * FROM (SELECT DISTINCT ON (seq) 'word_events' AS feed, seq, partition_no, log_offset, ts, key, value
+               FROM word_events ORDER BY seq, partition_no, log_offset)
+"""
+
+DUPLICATE_REPORT_SQL = """
+SELECT feed, records, distinct_records, events,
+       records - distinct_records AS rereads, distinct_records - events AS retries
+FROM (
+SELECT 'chat_messages' AS feed, count(*) AS records,
+       count(DISTINCT (partition_no, log_offset)) AS distinct_records, count(DISTINCT seq) AS events
+FROM chat_messages
+UNION ALL
+SELECT 'block_events' AS feed, count(*) AS records,
+       count(DISTINCT (partition_no, log_offset)) AS distinct_records, count(DISTINCT seq) AS events
+FROM block_events
+UNION ALL
+SELECT 'word_events' AS feed, count(*) AS records,
+       count(DISTINCT (partition_no, log_offset)) AS distinct_records, count(DISTINCT seq) AS events
+FROM word_events
+)
+"""
+
+PARTITION_OFFSETS_SQL = """
+SELECT 'chat_messages' AS feed, partition_no, count(DISTINCT log_offset) AS records, count(*) AS rows,
+       min(log_offset) AS min_offset, max(log_offset) AS max_offset, max(log_offset) + 1 AS next_offset,
+       count(DISTINCT seq) AS events, min(ts) AS first_ts, max(ts) AS last_ts
+FROM chat_messages GROUP BY partition_no
+UNION ALL
+SELECT 'block_events' AS feed, partition_no, count(DISTINCT log_offset) AS records, count(*) AS rows,
+       min(log_offset) AS min_offset, max(log_offset) AS max_offset, max(log_offset) + 1 AS next_offset,
+       count(DISTINCT seq) AS events, min(ts) AS first_ts, max(ts) AS last_ts
+FROM block_events GROUP BY partition_no
+UNION ALL
+SELECT 'word_events' AS feed, partition_no, count(DISTINCT log_offset) AS records, count(*) AS rows,
+       min(log_offset) AS min_offset, max(log_offset) AS max_offset, max(log_offset) + 1 AS next_offset,
+       count(DISTINCT seq) AS events, min(ts) AS first_ts, max(ts) AS last_ts
+FROM word_events GROUP BY partition_no
+"""
+
+LATE_ARRIVALS_SQL = """
+SELECT 'chat_messages' AS feed, partition_no, log_offset, seq, ts,
+       epoch_us(max_ts) - epoch_us(ts) AS lag_us
+FROM (SELECT *,
+             max(seq) OVER (PARTITION BY partition_no ORDER BY log_offset
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_seq,
+             max(ts) OVER (PARTITION BY partition_no ORDER BY log_offset
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_ts
+      FROM (SELECT DISTINCT ON (partition_no, log_offset) * FROM chat_messages))
+WHERE max_seq > seq
+UNION ALL
+SELECT 'block_events' AS feed, partition_no, log_offset, seq, ts,
+       epoch_us(max_ts) - epoch_us(ts) AS lag_us
+FROM (SELECT *,
+             max(seq) OVER (PARTITION BY partition_no ORDER BY log_offset
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_seq,
+             max(ts) OVER (PARTITION BY partition_no ORDER BY log_offset
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_ts
+      FROM (SELECT DISTINCT ON (partition_no, log_offset) * FROM block_events))
+WHERE max_seq > seq
+UNION ALL
+SELECT 'word_events' AS feed, partition_no, log_offset, seq, ts,
+       epoch_us(max_ts) - epoch_us(ts) AS lag_us
+FROM (SELECT *,
+             max(seq) OVER (PARTITION BY partition_no ORDER BY log_offset
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_seq,
+             max(ts) OVER (PARTITION BY partition_no ORDER BY log_offset
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_ts
+      FROM (SELECT DISTINCT ON (partition_no, log_offset) * FROM word_events))
+WHERE max_seq > seq
+"""
