@@ -31,6 +31,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hushwire.functions.text import MASK, first_word_run, lowered_word_runs, strip_edge_controls, term_pattern
+from hushwire.operators.ordered import asof_last
+from hushwire.operators.rules import dictionary_growth
 
 MAX_BROADCAST_TERMS = 20_000
 
@@ -176,14 +178,23 @@ def mask_term(df: DataFrame, term: str, text: str = "text", normalize: bool = Tr
     return df.withColumn(text, F.regexp_replace(F.col(text), term_pattern(lit), F.lit(MASK)))
 
 
-def dictionary_asof(messages: DataFrame, terms: DataFrame) -> DataFrame:
+def dictionary_asof(messages: DataFrame, terms: DataFrame,
+                    max_broadcast_terms: int = MAX_BROADCAST_TERMS) -> DataFrame:
     """Per message: number of terms in force at its seq and the latest since among them.
 
-    The sorted list of since values travels as a scalar subquery; a binary
-    search would be tighter but the dictionary is small and bounded.
+    While the dictionary holds at most ``max_broadcast_terms`` terms (counted
+    while planning), its sorted since values travel with the plan as a scalar
+    subquery and each row counts those <= its seq.  Beyond that, the growth
+    timeline (running term count per distinct since) is as-of joined to the
+    messages by sampled seq ranges.
     """
-    sinces = terms.agg(F.array_sort(F.collect_list("since"))).scalar()
-    in_force = F.filter(F.col("_sinces"), lambda s: s <= F.col("seq"))
-    return (messages.select("seq").withColumn("_sinces", sinces)
-            .select("seq", F.size(in_force).cast("bigint").alias("terms_in_force"),
-                    F.array_max(in_force).alias("version")))
+    if terms.count() <= max_broadcast_terms:
+        sinces = terms.agg(F.array_sort(F.collect_list("since"))).scalar()
+        in_force = F.filter(F.col("_sinces"), lambda s: s <= F.col("seq"))
+        return (messages.select("seq").withColumn("_sinces", sinces)
+                .select("seq", F.size(in_force).cast("bigint").alias("terms_in_force"),
+                        F.array_max(in_force).alias("version")))
+    timeline = dictionary_growth(terms).select("since", "terms_in_force", F.col("since").alias("version"))
+    found = asof_last(messages.select("seq"), timeline, "seq", "since", ["terms_in_force", "version"])
+    return found.select("seq", F.coalesce("terms_in_force", F.lit(0)).cast("bigint").alias("terms_in_force"),
+                        "version")

@@ -9,10 +9,11 @@ fixed-width (``min``, ``min_by``, ``count``) so Spark keeps them hash-based.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hushwire.functions.text import strip_edge_controls
+from hushwire.operators.ordered import ordered_scan
 
 
 # ---------------------------------------------------------------- words
@@ -48,18 +49,17 @@ def dictionary(words: DataFrame) -> DataFrame:
 def dictionary_order(terms: DataFrame) -> DataFrame:
     """Terms ranked in masking order: ascending UTF-8 bytes (Spark's binary collation).
 
-    The dictionary is one row per distinct term, small by nature (its size is
-    checked before masking), so a single ordered window over it is cheap.
+    The rank is a global row number, computed per sampled key range with the
+    counts of earlier ranges added, so no single task sees the whole dictionary.
     """
-    w = Window.orderBy("word")
-    return terms.select("word", F.row_number().over(w).cast("int").alias("rank"), "since")
+    return ordered_scan(terms.select("word", "since"), "word", rank="rank").select("word", "rank", "since")
 
 
 def dictionary_growth(terms: DataFrame) -> DataFrame:
     """Dictionary versions: per distinct since, new terms and terms in force."""
     per_since = terms.groupBy("since").agg(F.min("first_ts").alias("ts"), F.count(F.lit(1)).alias("new_terms"))
-    w = Window.orderBy("since").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return per_since.select("since", "ts", "new_terms", F.sum("new_terms").over(w).alias("terms_in_force"))
+    return (ordered_scan(per_since, "since", sums={"terms_in_force": "new_terms"})
+            .select("since", "ts", "new_terms", F.col("terms_in_force").cast("bigint").alias("terms_in_force")))
 
 
 # ---------------------------------------------------------------- blocks
