@@ -161,10 +161,21 @@ def id_variants(messages: DataFrame, blocks: DataFrame) -> DataFrame:
 
 
 def blocks_after_contact(messages: DataFrame, blocks: DataFrame, window_us: int = HOUR_US) -> DataFrame:
-    """Interval join: block events made within an hour after the blocked user wrote to the blocker."""
+    """Interval join: block events made within an hour after the blocked user wrote to the blocker.
+
+    Messages are keyed by (pair, time bucket of one window); a block event's
+    window [ts - window, ts] spans at most two buckets, so each event is joined
+    to those two.  A busy pair thereby splits by time instead of meeting every
+    one of its messages in one join key, and each message meets an event in
+    one bucket only, so counts stay exact.
+    """
     m = messages.select(F.col("seq").alias("mseq"), "sender", "recipient", F.unix_micros("ts").alias("mt"))
+    m = m.withColumn("_bk", F.floor(F.col("mt") / F.lit(window_us)))
     b = blocks.select(F.col("seq").alias("block_seq"), "blocker", "blocked", F.unix_micros("ts").alias("bt"))
+    own = F.floor(F.col("bt") / F.lit(window_us))
+    b = b.withColumn("_bk", F.explode(F.array(own - 1, own)))
     hit = b.join(m, (F.col("sender") == F.col("blocked")) & (F.col("recipient") == F.col("blocker"))
+                 & (b["_bk"] == m["_bk"])
                  & (F.col("mt") >= F.col("bt") - F.lit(window_us)) & (F.col("mt") <= F.col("bt")))
     return hit.groupBy("block_seq", "blocker", "blocked").agg(F.count(F.lit(1)).alias("messages"),
                                                               F.max("mseq").alias("last_message_seq"))
