@@ -144,7 +144,7 @@ def _shuffle_candidates(df: DataFrame, tab: DataFrame, text: str, seq: str, scop
     wordless_arr = wordless.agg(F.collect_list(F.struct(*_TERM_FIELDS))).scalar()
     row_scope = F.col(scope).cast("string") if scope else F.lit(None).cast("string")
     toks = df.select(F.col(seq).alias("_k"), row_scope.alias("_rs"),
-                     F.explode(lowered_word_runs(F.col(text))).alias("_tok"))
+                     F.explode_outer(lowered_word_runs(F.col(text))).alias("_tok"))
     cond = F.col("_tok") == F.col("first")
     if scope:
         cond = cond & (F.col("_rs") == F.col("scope"))

@@ -120,8 +120,11 @@ def top_tokens(delivered: DataFrame, min_share: float = 0.001) -> DataFrame:
     Counts are exact: a hash aggregation with a map-side combine, so even the
     most frequent token is pre-counted per task before the shuffle.
     """
-    toks = delivered.select(F.explode(F.regexp_extract_all(F.coalesce(F.col("text"), F.lit("")),
-                                                           F.lit(WORD_RUN), F.lit(0))).alias("t"))
+    # explode_outer keeps the optimizer from pushing a non-empty test of the
+    # token array below the masking that produced the text
+    toks = delivered.select(F.explode_outer(F.regexp_extract_all(F.coalesce(F.col("text"), F.lit("")),
+                                                                 F.lit(WORD_RUN), F.lit(0))).alias("t"))
+    toks = toks.filter(F.col("t").isNotNull())
     counts = toks.groupBy(F.lower("t").alias("token")).agg(F.count(F.lit(1)).alias("count"))
     total = counts.agg(F.sum("count")).scalar()
     return counts.filter(F.col("count") >= total * F.lit(min_share)).select("token", "count")

@@ -162,7 +162,9 @@ def mask_dictionary(f: Feeds) -> DataFrame:
 def term_hits(f: Feeds) -> DataFrame:
     """Per dictionary term: delivered messages it masked and matches it replaced."""
     j = judge(f, as_of=True, count_hits=True).filter(~F.col("blocked"))
-    steps = j.select(F.explode("hits").alias("h")).select("h.word", "h.n").filter(F.col("n") > 0)
+    # explode_outer: plain explode lets the optimizer push a non-empty test of
+    # `hits` below the fold, which would then run twice per row
+    steps = j.select(F.explode_outer("hits").alias("h")).select("h.word", "h.n").filter(F.col("n") > 0)
     agg = steps.groupBy("word").agg(F.count(F.lit(1)).alias("messages"), F.sum("n").alias("replacements"))
     return (f.terms().select("word").join(agg, "word", "left")
             .select("word", F.coalesce("messages", F.lit(0)).cast("bigint").alias("messages"),
