@@ -131,10 +131,12 @@ def top_tokens(delivered: DataFrame, min_share: float = 0.001) -> DataFrame:
 
 
 def message_length_quantiles(delivered: DataFrame, accuracy: int = 100_000) -> DataFrame:
-    rows = delivered.filter(F.col("text").isNotNull()).withColumn("day", utc_day()).withColumn(
-        "len", F.length("text"))
+    # Null texts drop out of the aggregates instead of through a filter: a filter on
+    # the masked text would be pushed below the masking and evaluate it twice.
+    rows = delivered.withColumn("day", utc_day()).withColumn("len", F.length("text"))
     q = F.percentile_approx("len", [0.5, 0.9, 0.99], accuracy)
     return (rows.groupBy("day").agg(q.alias("q"), F.max("len").alias("max_len"))
+            .filter(F.col("max_len").isNotNull())
             .select("day", F.col("q")[0].cast("bigint").alias("p50"), F.col("q")[1].cast("bigint").alias("p90"),
                     F.col("q")[2].cast("bigint").alias("p99"), F.col("max_len").cast("bigint").alias("max_len")))
 

@@ -287,3 +287,43 @@ def test_top_tokens_exact(spark, case):
     total = sum(cnt.values())
     got = {r["token"]: r["count"] for r in rows(jobs.approx_top_tokens(spark, base))}
     assert got == {t: n for t, n in cnt.items() if n >= 0.001 * total}
+
+
+def test_length_quantiles_rank_bounds(spark, case):
+    base, m = case
+    ts = {e["seq"]: e["ts"] for e in m.msg_events}
+    lens = collections.defaultdict(list)
+    for seq, (_, _, _, text) in m.moderate().items():
+        if text is not None:
+            d = dt.datetime.fromtimestamp(us(ts[seq]) / 1e6, dt.timezone.utc).date()
+            lens[d].append(len(text))
+    got = {r["day"]: r for r in rows(jobs.message_length_quantiles(spark, base))}
+    assert set(got) == set(lens)
+    for d, xs in lens.items():
+        xs.sort()
+        n = len(xs)
+        assert got[d]["max_len"] == xs[-1]
+        for p, col in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
+            v = got[d][col]
+            # the answer's rank range must overlap the target rank widened by 1% of n
+            lo = sum(1 for x in xs if x < v)
+            hi = sum(1 for x in xs if x <= v)
+            assert v in xs
+            assert lo <= p * n + 0.01 * n + 1 and hi >= p * n - 0.01 * n - 1
+
+
+def test_approx_daily_senders(spark, case):
+    base, m = case
+    ts = {e["seq"]: e["ts"] for e in m.msg_events}
+    key = {e["seq"]: e["key"] for e in m.msg_events}
+    want = collections.defaultdict(set)
+    for seq, x in m.messages.items():
+        if x.get("sender") is None:
+            continue
+        d = dt.datetime.fromtimestamp(us(ts[seq]) / 1e6, dt.timezone.utc).date()
+        want[(d, "room", key[seq])].add(x["sender"])
+        want[(d, "all", None)].add(x["sender"])
+    got = {(r["day"], r["scope"], r["key"]): r["senders"] for r in rows(jobs.approx_daily_senders(spark, base))}
+    assert set(got) == set(want)
+    for k, s in want.items():
+        assert abs(got[k] - len(s)) <= max(1, 0.05 * len(s))
