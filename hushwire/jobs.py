@@ -183,6 +183,16 @@ def term_hits(spark: SparkSession, base_dir: str) -> DataFrame:
     return mod.term_hits(_feeds(spark, base_dir))
 
 
+def room_term_hits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per room and banned term, masked deliveries and replacements: where a term is endemic."""
+    return mod.room_term_hits(_feeds(spark, base_dir))
+
+
+def repeat_offenders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Senders who keep writing banned terms, ranked by their masked deliveries."""
+    return mod.repeat_offenders(_feeds(spark, base_dir))
+
+
 # ------------------------------------------------------------ moderation
 
 def moderate(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -263,6 +273,12 @@ def top_blocked_users(spark: SparkSession, base_dir: str) -> DataFrame:
     return an.top_blocked_users(_feeds(spark, base_dir).edges())
 
 
+def block_churn_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per UTC day, block events, new edges, new mutual pairs and the share aimed at the most blocked."""
+    f = _feeds(spark, base_dir)
+    return an.block_churn_daily(f.blocks(), f.edges())
+
+
 def top_blockers(spark: SparkSession, base_dir: str) -> DataFrame:
     return an.top_blockers(_feeds(spark, base_dir).edges())
 

@@ -202,3 +202,32 @@ def sender_sessions(messages: DataFrame, gap_s: int = 1800) -> DataFrame:
 
 def audit_of(f: Feeds) -> DataFrame:
     return mod.message_audit(f)
+
+
+def block_churn_daily(blocks: DataFrame, edges: DataFrame, k: int = 100) -> DataFrame:
+    """Per UTC day: block events, new edges, new mutual pairs, and new edges aimed at the most blocked.
+
+    An edge is new on the day of its first event; a pair becomes mutual on the
+    day its second direction is first blocked (self-blocks never pair).  The
+    ``k`` most blocked users are those of :func:`top_blocked_users`, a list of
+    at most ``k`` rows, so it is broadcast.  All counts meet in one
+    aggregation by day over a union of tagged rows.
+    """
+    z = F.lit(0)
+    events = blocks.select(utc_day().alias("day"), F.lit(1).alias("ev"), z.alias("ne"), z.alias("nm"), z.alias("nt"))
+    top = F.broadcast(top_blocked_users(edges, k).select(F.col("blocked").alias("_top")))
+    new = (edges.join(top, F.col("blocked") == F.col("_top"), "left")
+           .select(utc_day("first_ts").alias("day"), z.alias("ev"), F.lit(1).alias("ne"), z.alias("nm"),
+                   F.when(F.col("_top").isNotNull(), 1).otherwise(0).alias("nt")))
+    e = edges.filter(F.col("blocker") != F.col("blocked")).select("blocker", "blocked", "since", "first_ts")
+    a, b = e.alias("a"), e.alias("b")
+    pairs = a.join(b, (F.col("a.blocker") == F.col("b.blocked")) & (F.col("a.blocked") == F.col("b.blocker")))
+    mutual = (pairs.filter(F.col("a.blocker") < F.col("a.blocked"))
+              .select(F.when(F.col("a.since") >= F.col("b.since"), F.col("a.first_ts"))
+                      .otherwise(F.col("b.first_ts")).alias("ts"))
+              .select(utc_day().alias("day"), z.alias("ev"), z.alias("ne"), F.lit(1).alias("nm"), z.alias("nt")))
+    agg = events.unionByName(new).unionByName(mutual).groupBy("day").agg(
+        F.sum("ev").cast("bigint").alias("block_events"), F.sum("ne").cast("bigint").alias("new_edges"),
+        F.sum("nm").cast("bigint").alias("new_mutual"), F.sum("nt").cast("bigint").alias("new_edges_to_top"))
+    return agg.withColumn("top_share", F.when(F.col("new_edges") > 0,
+                                              F.col("new_edges_to_top") / F.col("new_edges")))

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hushwire.operators import blocking, masking, records, rules
+from hushwire.session import ensure_checkpoint_dir
 from hushwire.sources import feeds as fd
 
 DELIVERED = "delivered"
@@ -171,6 +172,73 @@ def term_hits(f: Feeds) -> DataFrame:
                     F.coalesce("replacements", F.lit(0)).cast("bigint").alias("replacements")))
 
 
+def _delivered_hits(f: Feeds) -> DataFrame:
+    """Delivered messages with per-term match counts, one row per (message, term that matched)."""
+    j = judge(f, as_of=True, count_hits=True).filter(~F.col("blocked"))
+    # explode_outer: see term_hits
+    return (j.select("seq", "key", "sender", F.explode_outer("hits").alias("h"))
+            .select("seq", "key", "sender", "h.word", "h.n").filter(F.col("n") > 0))
+
+
+def room_term_hits(f: Feeds) -> DataFrame:
+    """Per room key and term: delivered messages the term masked and matches it replaced.
+
+    Only (room, term) pairs with at least one hit appear, so the output grows
+    with the hits, never with rooms times terms.  The aggregation combines
+    map-side, so a hot room arrives at its reducer pre-counted.
+    """
+    return (_delivered_hits(f).groupBy("key", "word")
+            .agg(F.count(F.lit(1)).alias("messages"), F.sum("n").cast("bigint").alias("replacements")))
+
+
+_OFFENDER_ROWS = "array<struct<word:string,msg:int,masked:int,repl:bigint>>"
+
+
+def repeat_offenders(f: Feeds) -> DataFrame:
+    """Senders whose delivered messages needed masking, ranked by how many did.
+
+    One row per sender with at least one masked delivery: delivered messages,
+    masked ones, replacements, distinct terms hit, and ``rank`` (1 + the number
+    of senders with more masked messages).  One pass over the masking: every
+    message emits a summary row (word null) plus one row per term it hit; a
+    first aggregation per (sender, word) makes words distinct, a second per
+    sender adds them up.  Both combine map-side, so a hot sender stays cheap.
+    """
+    j = judge(f, as_of=True, count_hits=True).filter(~F.col("blocked") & F.col("sender").isNotNull())
+    hit = F.filter("hits", lambda h: h["n"] > 0)
+    summary = F.struct(F.lit(None).cast("string").alias("word"), F.lit(1).alias("msg"),
+                       F.when(F.size(hit) > 0, 1).otherwise(0).alias("masked"),
+                       F.aggregate(hit, F.lit(0).cast("bigint"), lambda a, h: a + h["n"]).alias("repl"))
+    per_term = F.transform(hit, lambda h: F.struct(h["word"].alias("word"), F.lit(0).alias("msg"),
+                                                   F.lit(0).alias("masked"), F.lit(0).cast("bigint").alias("repl")))
+    rows = j.select("sender", F.explode_outer(F.concat(F.array(summary), F.coalesce(
+        per_term, F.array().cast(_OFFENDER_ROWS)))).alias("r")).select("sender", "r.*")
+    by_word = rows.groupBy("sender", "word").agg(F.sum("msg").alias("msg"), F.sum("masked").alias("masked"),
+                                                 F.sum("repl").alias("repl"))
+    per = (by_word.groupBy("sender").agg(
+        F.sum("msg").cast("bigint").alias("messages"), F.sum("masked").cast("bigint").alias("masked_messages"),
+        F.sum("repl").cast("bigint").alias("replacements"), F.count("word").alias("distinct_terms"))
+        .filter(F.col("masked_messages") > 0))
+    # The rank joins the table with its own histogram; written out once, the
+    # masking behind it runs once instead of once per side of that join.
+    ensure_checkpoint_dir(f.spark)
+    per = per.checkpoint()
+    return per.join(_rank_by_count(per, "masked_messages"), "masked_messages").select(
+        "rank", "sender", "messages", "masked_messages", "replacements", "distinct_terms")
+
+
+def _rank_by_count(df: DataFrame, col: str) -> DataFrame:
+    """Competition rank (1 + rows with a larger value) for each distinct value of a count column.
+
+    Works on the histogram of the counts: n rows whose counts sum to N have
+    fewer than sqrt(2N) distinct counts, so the one ordered window here runs
+    over a few thousand rows even at a trillion messages.
+    """
+    hist = df.groupBy(col).agg(F.count(F.lit(1)).alias("_rows"))
+    above = F.sum("_rows").over(Window.orderBy(F.col(col).desc()).rowsBetween(Window.unboundedPreceding, -1))
+    return hist.select(col, (F.coalesce(above, F.lit(0)) + 1).cast("bigint").alias("rank"))
+
+
 class ConsoleFeeds(Feeds):
     """The three topics read from console-producer lines instead of log tables.
 

@@ -327,3 +327,65 @@ def test_approx_daily_senders(spark, case):
     assert set(got) == set(want)
     for k, s in want.items():
         assert abs(got[k] - len(s)) <= max(1, 0.05 * len(s))
+
+
+def _day(ts):
+    return dt.datetime.fromtimestamp(us(ts) / 1e6, dt.timezone.utc).date()
+
+
+def test_room_term_hits_and_repeat_offenders(spark, case):
+    base, m = case
+    from tests.model import mask_one
+    rooms = collections.defaultdict(lambda: [0, 0])
+    senders = {}
+    for seq, x in m.messages.items():
+        status, _ = m.verdict(x)
+        if status != "delivered":
+            continue
+        hit = {}
+        text = x["text"]
+        if text is not None:
+            for w in sorted((w for w, s in m.terms.items() if s <= seq), key=lambda w: w.encode()):
+                text, n = mask_one(text, w)
+                if n:
+                    hit[w] = n
+        for w, n in hit.items():
+            rooms[(x["key"], w)][0] += 1
+            rooms[(x["key"], w)][1] += n
+        if x["sender"] is not None:
+            s = senders.setdefault(x["sender"], [0, 0, 0, set()])
+            s[0] += 1
+            s[1] += 1 if hit else 0
+            s[2] += sum(hit.values())
+            s[3].update(hit)
+    got = {(r["key"], r["word"]): [r["messages"], r["replacements"]] for r in rows(jobs.room_term_hits(spark, base))}
+    assert got == dict(rooms)
+    offenders = {s: v for s, v in senders.items() if v[1] > 0}
+    want = {s: (1 + sum(1 for o in offenders.values() if o[1] > v[1]), v[0], v[1], v[2], len(v[3]))
+            for s, v in offenders.items()}
+    got = {r["sender"]: (r["rank"], r["messages"], r["masked_messages"], r["replacements"], r["distinct_terms"])
+           for r in rows(jobs.repeat_offenders(spark, base))}
+    assert got == want
+
+
+def test_block_churn_daily(spark, case):
+    base, m = case
+    day = {e["seq"]: _day(e["ts"]) for e in m.block_events}
+    acc = collections.defaultdict(lambda: [0, 0, 0, 0])
+    for seq, _ in m.blocks:
+        acc[day[seq]][0] += 1
+    per = collections.Counter(b for (a, b) in m.edges if a != b)
+    top = {u for u, _ in sorted(per.items(), key=lambda kv: (-kv[1], kv[0].encode()))[:100]}
+    for (a, b), since in m.edges.items():
+        acc[day[since]][1] += 1
+        acc[day[since]][3] += 1 if b in top else 0
+        if a < b and (b, a) in m.edges:
+            acc[day[max(since, m.edges[(b, a)])]][2] += 1
+    got = {r["day"]: (r["block_events"], r["new_edges"], r["new_mutual"], r["new_edges_to_top"], r["top_share"])
+           for r in rows(jobs.block_churn_daily(spark, base))}
+    want = {d: (*v, v[3] / v[1] if v[1] else None) for d, v in acc.items()}
+    assert got.keys() == want.keys()
+    for d in want:
+        assert got[d][:4] == want[d][:4]
+        assert (got[d][4] is None) == (want[d][4] is None)
+        assert got[d][4] is None or abs(got[d][4] - want[d][4]) < 1e-12
