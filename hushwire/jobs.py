@@ -279,6 +279,12 @@ def block_churn_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     return an.block_churn_daily(f.blocks(), f.edges())
 
 
+def contact_block_ratio(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per sender, contacts messaged and how many blocked the sender after the first message."""
+    f = _feeds(spark, base_dir)
+    return an.contact_block_ratio(f.messages(), f.edges())
+
+
 def top_blockers(spark: SparkSession, base_dir: str) -> DataFrame:
     return an.top_blockers(_feeds(spark, base_dir).edges())
 

@@ -231,3 +231,22 @@ def block_churn_daily(blocks: DataFrame, edges: DataFrame, k: int = 100) -> Data
         F.sum("nm").cast("bigint").alias("new_mutual"), F.sum("nt").cast("bigint").alias("new_edges_to_top"))
     return agg.withColumn("top_share", F.when(F.col("new_edges") > 0,
                                               F.col("new_edges_to_top") / F.col("new_edges")))
+
+
+def contact_block_ratio(messages: DataFrame, edges: DataFrame) -> DataFrame:
+    """Per sender: distinct recipients messaged, and how many of them blocked the sender afterwards.
+
+    "Afterwards" means the recipient's block of the sender came into force
+    after the sender's first message to that recipient.  Messages collapse
+    to one row per (sender, recipient) pair before the join, with a map-side
+    combine, so a hot sender reaches the join as one row per contact; the
+    edge side is one row per pair by construction.
+    """
+    pairs = (messages.filter(F.col("sender").isNotNull())
+             .groupBy("sender", "recipient").agg(F.min("seq").alias("_first")))
+    e = edges.select(F.col("blocker").alias("_blocker"), F.col("blocked").alias("_blocked"), "since")
+    hit = pairs.join(e, (F.col("recipient") == F.col("_blocker")) & (F.col("sender") == F.col("_blocked")), "left")
+    after = F.col("since") > F.col("_first")
+    return (hit.groupBy("sender").agg(F.count(F.lit(1)).alias("recipients"),
+                                      F.count(F.when(after, 1)).alias("blocked_after"))
+            .withColumn("block_ratio", F.col("blocked_after") / F.col("recipients")))

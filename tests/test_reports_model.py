@@ -389,3 +389,20 @@ def test_block_churn_daily(spark, case):
         assert got[d][:4] == want[d][:4]
         assert (got[d][4] is None) == (want[d][4] is None)
         assert got[d][4] is None or abs(got[d][4] - want[d][4]) < 1e-12
+
+
+def test_contact_block_ratio(spark, case):
+    base, m = case
+    first = {}
+    for seq, x in m.messages.items():
+        if x["sender"] is not None:
+            k = (x["sender"], x["recipient"])
+            first[k] = min(first.get(k, seq), seq)
+    want = collections.defaultdict(lambda: [0, 0])
+    for (s, r), seq in first.items():
+        want[s][0] += 1
+        since = m.edges.get((r, s))
+        want[s][1] += 1 if since is not None and since > seq else 0
+    got = {r["sender"]: (r["recipients"], r["blocked_after"], r["block_ratio"])
+           for r in rows(jobs.contact_block_ratio(spark, base))}
+    assert got == {s: (n, b, b / n) for s, (n, b) in want.items()}
