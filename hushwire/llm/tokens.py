@@ -14,8 +14,9 @@ import os
 
 import numpy as np
 
-MAX_PIECES = 700_000  # distinct pieces kept per Python worker; beyond that the store starts afresh
-BULK_CHARS = 1_000_000
+MAX_PIECES = 1_200_000  # distinct pieces kept per Python worker; beyond that the store starts afresh
+LINE = 200  # pieces encoded in one line
+FIRST = "\0"  # marks the piece that opens a text; all others follow a space
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -58,40 +59,35 @@ class PieceEncoder:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
 
     def _learn(self, pieces: list[str]) -> None:
-        """Encode new pieces together, a special token between two of them."""
-        at = 0
-        while at < len(pieces):
-            size, end = 0, at
-            while end < len(pieces) and size < BULK_CHARS:
-                size += len(pieces[end]) + 16
-                end += 1
-            part = pieces[at:end]
-            text = self.mark.join(part) + self.mark
-            ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype)
-            ends = np.flatnonzero(ids == self.mark_id) * self.dtype.itemsize
-            data, start = ids.tobytes(), 0
-            for piece, stop in zip(part, ends.tolist(), strict=True):
-                self.pieces[piece] = data[start:stop]
-                start = stop + self.dtype.itemsize
-            at = end
+        """Encode new pieces in short lines, each piece followed by a special token."""
+        lines = [pieces[i:i + LINE] for i in range(0, len(pieces), LINE)]
+        for at in range(0, len(lines), 1000):
+            some = lines[at:at + 1000]
+            texts = ["".join([p[1:] + self.mark if p[0] == FIRST else " " + p + self.mark for p in x]) for x in some]
+            for part, encoded in zip(some, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
+                ids = np.array(encoded.ids, self.dtype)
+                ends = (np.flatnonzero(ids == self.mark_id) * self.dtype.itemsize).tolist()
+                data, start = ids.tobytes(), 0
+                for piece, stop in zip(part, ends, strict=True):
+                    self.pieces[piece] = data[start:stop]
+                    start = stop + self.dtype.itemsize
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as bytes."""
-        cut: list[list[str] | None] = []
+        cut: list[list[str]] = []
         for text in texts:
-            plain = self.mark and text and "\0" not in text and not any(s in text for s in self.special)
-            pieces = text.replace(" ", "\0 ").split("\0") if plain else None
-            cut.append(pieces[not pieces[0]:] if pieces else None)
-        new = set().union(*filter(None, cut)) - self.pieces.keys()
+            plain = self.mark and FIRST not in text and not any(s in text for s in self.special)
+            cut.append((FIRST + text).split(" ") if plain else [])
+        new = set().union(*cut).difference(self.pieces)
         if len(self.pieces) + len(new) > MAX_PIECES:
             self.pieces.clear()
-            new = set().union(*filter(None, cut))
-        # a piece that is a lone space or ends in white space would merge with what follows
-        self._learn([p for p in new if not p[-1].isspace()])
-        out = []
+            new = set().union(*cut)
+        # an empty piece or one that ends in white space would merge with the space after it
+        self._learn([p for p in new if p == FIRST or p and not p[-1].isspace()])
+        out, known = [], self.pieces.__getitem__
         for text, pieces in zip(texts, cut, strict=True):
             try:
-                out.append(b"".join([self.pieces[p] for p in pieces]) if pieces else self.whole(text))
+                out.append(b"".join(map(known, pieces)) if pieces else self.whole(text))
             except KeyError:
                 out.append(self.whole(text))
         return out
