@@ -69,9 +69,12 @@ def _encode_block(index: np.ndarray, freq: np.ndarray, start: np.ndarray) -> byt
 
 def encode(ids: np.ndarray) -> bytes:
     """The segment for an array of non-negative ids."""
-    symbols, index, counts = np.unique(ids, return_inverse=True, return_counts=True)
     if not len(ids):
         return HEAD.pack(MAGIC, 0, 0, 0, 0)
+    counts = np.bincount(ids)
+    symbols = np.flatnonzero(counts)
+    place = np.cumsum(counts > 0) - 1
+    index, counts = place[ids], counts[symbols]
     freq = frequencies(counts)
     start = np.cumsum(freq) - freq
     table = zlib.compress(np.diff(symbols.astype(np.int64), prepend=0).astype("<u4").tobytes()

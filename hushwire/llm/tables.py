@@ -41,6 +41,12 @@ def text_key(text: Column) -> Column:
     return F.unhex(F.md5(F.coalesce(text, F.lit(""))))
 
 
+def as_columns(rows: Iterable[tuple], *names: str) -> dict[str, list]:
+    """Rows as one list per column."""
+    rows = list(rows)
+    return {name: [r[i] for r in rows] for i, name in enumerate(names)}
+
+
 def map_batches(df: DataFrame, rows: Callable[[Iterator[pa.RecordBatch]], Iterable[dict[str, object]]],
                 schema: str) -> DataFrame:
     """``mapInArrow`` for a generator of column dictionaries; ``schema`` is a Spark DDL string."""
