@@ -29,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hushwire.llm.hashing import BASES, Stretches, mix
 from hushwire.llm.tables import documents, map_batches, saved, text_key
 from hushwire.operators.graph import roots
 
@@ -45,7 +46,6 @@ BLOCK = 1 << 20  # bytes of text hashed at a time
 _random = np.random.default_rng(20240607)
 MULTIPLIERS = _random.integers(0, 1 << 32, HASHES, np.uint32) | np.uint32(1)
 OFFSETS = _random.integers(0, 1 << 32, HASHES, np.uint32)
-BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -59,29 +59,9 @@ def shingles(text: str | None) -> set[tuple]:
     return set(zip(*(w[i:] for i in range(WORDS)))) if len(w) >= WORDS else {tuple(w)} if w else set()
 
 
-def _mix(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
-@lru_cache(1)
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    up, down = np.full(n, BASE, np.uint64), np.full(n, pow(BASE, -1, 1 << 64), np.uint64)
-    up[0] = down[0] = 1
-    return np.cumprod(up), np.cumprod(down)
-
-
 def shingle_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of all shingles of texts with single spaces, and where each text's begin (none is empty).
-
-    A prefix sum over byte * BASE ** position gives the hash of any stretch of
-    text from its two ends.
-    """
+    """64-bit hashes of all shingles of texts with single spaces, and where each text's begin (none is empty)."""
     data = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
-    up, down = _powers(1 << max(20, int(len(data)).bit_length()))
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:len(data)], out=total[1:])
     ends = np.flatnonzero((data == 32) | (data == 10))
     starts = np.concatenate([[0], ends[:-1] + 1])
     last = np.flatnonzero(data[ends] == 10)  # each text's last word
@@ -90,8 +70,7 @@ def shingle_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     begin = np.cumsum(n) - n
     word = np.arange(n.sum()) + np.repeat(first - begin, n)
     stop = np.minimum(word + WORDS - 1, np.repeat(last, n))
-    a = starts[word]
-    return _mix((total[ends[stop]] - total[a]) * down[a]), begin
+    return Stretches(data).hash(starts[word], ends[stop]), begin
 
 
 def signatures(hashes: np.ndarray, begin: np.ndarray) -> np.ndarray:
@@ -105,7 +84,7 @@ def bands(signature: np.ndarray) -> np.ndarray:
     parts = signature.reshape(-1, BANDS, ROWS).astype(np.uint64)
     key = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), parts.shape[:2])
     for i in range(ROWS):
-        key = _mix(key * np.uint64(BASE) + parts[:, :, i])
+        key = mix(key * np.uint64(BASES[0]) + parts[:, :, i])
     return key.view(np.int64)
 
 
@@ -239,7 +218,7 @@ def links(rows: DataFrame, docs: DataFrame, text: str = "text") -> DataFrame:
     members = saved(dealt.join(hubs, "bucket").distinct(), "near-members")
     wanted = rows.join(members.select("node").distinct(), "node").groupBy("node").agg(
         F.min(F.struct("text_key", "signature")).alias("r")).select("node", "r.*")
-    texts = docs.select(text_key(F.col(text)).alias("text_key"), F.col(text).alias("text"))
+    texts = docs.select(text_key(F.col(text)).alias("text_key"), F.col(text).alias("text")).dropDuplicates(["text_key"])
     # rows with equal texts would each find the same node
     known = saved(wanted.join(texts, "text_key").groupBy("node").agg(
         F.any_value("signature").alias("signature"), F.any_value("text").alias("text")), "near-candidates")
