@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hushwire.llm.tables import as_columns, documents, map_batches, saved
+from hushwire.llm.tables import as_columns, documents, map_batches, saved, text_key
 
 SEGMENT = 2_000_000  # positions after which a segment is closed
 WINDOW = 10  # words of a benchmark passage that must occur in a row
@@ -34,7 +34,7 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").translate(WORD_BYTES).split()
 
 
-INDEX = "segment long, word binary, positions binary, doc_ids array<long>, lengths array<long>"
+INDEX = "segment long, word binary, positions binary, doc_ids array<long>, keys array<binary>, lengths array<long>"
 
 
 def build_index(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", segment: int = SEGMENT) -> DataFrame:
@@ -46,7 +46,7 @@ def build_index(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", seg
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         number = TaskContext.get().partitionId() << 32
-        ids, lengths, numbers, codes = [], [], {}, []
+        ids, keys, lengths, numbers, codes = [], [], [], {}, []
 
         def closed() -> dict:
             code = np.concatenate(codes)
@@ -58,24 +58,27 @@ def build_index(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", seg
             words = sorted(zip(numbers, lists, strict=True))  # lets a search skip most of the stored rows
             rest = [None] * len(words)
             return {"segment": [number] * (len(words) + 1), "word": [None, *[w for w, _ in words]],
-                    "positions": [None, *[x for _, x in words]], "doc_ids": [ids, *rest], "lengths": [lengths, *rest]}
+                    "positions": [None, *[x for _, x in words]], "doc_ids": [ids, *rest], "keys": [keys, *rest],
+                    "lengths": [lengths, *rest]}
 
         size = 0
         for batch in batches:
-            for i, t in zip(batch["id"].to_pylist(), batch["text"], strict=True):
+            for i, key, t in zip(batch["id"].to_pylist(), batch["key"].to_pylist(), batch["text"], strict=True):
                 words = words_of(t.as_py())
                 codes.append(np.array([numbers.setdefault(w, len(numbers)) for w in words], np.int32))
                 ids.append(i)
+                keys.append(key)
                 lengths.append(len(words))
                 size += len(words) + 1
                 if size >= segment:
                     yield closed()
                     number, size = number + 1, 0
-                    ids, lengths, numbers, codes = [], [], {}, []
+                    ids, keys, lengths, numbers, codes = [], [], [], {}, []
         if ids:
             yield closed()
 
-    return map_batches(docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")), run, INDEX)
+    return map_batches(docs.select(
+        F.col(doc_id).alias("id"), text_key(F.col(text)).alias("key"), F.col(text).alias("text")), run, INDEX)
 
 
 def exact(lists: list[np.ndarray]) -> np.ndarray:
@@ -173,7 +176,7 @@ def _covered(stretches: Column) -> Column:
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """One row per document: segment, place, doc_id, n_words, n_hit, items.
+    """One row per document: segment, place, doc_id, text_key, n_words, n_hit, items.
 
     ``n_hit`` counts the words inside an occurrence of a benchmark passage, and
     ``items`` lists the ids of the benchmark items found, sorted as texts.
@@ -182,9 +185,10 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
     hits = search(index, benchmark, window).groupBy("segment", "place").agg(
         _covered(F.sort_array(F.collect_list(F.struct("start", (F.col("start") + F.col("length")).alias("stop"))))).alias("n_hit"),
         F.sort_array(F.collect_set("phrase_id")).alias("items"))
-    listed = index.where("word is null").select("segment", F.posexplode(F.arrays_zip("doc_ids", "lengths")).alias("place", "d"))
+    listed = index.where("word is null").select("segment", F.posexplode(F.arrays_zip("doc_ids", "keys", "lengths")).alias("place", "d"))
     return listed.join(hits, ["segment", "place"], "left").select(
-        "segment", "place", F.col("d.doc_ids").alias("doc_id"), F.col("d.lengths").alias("n_words"),
+        "segment", "place", F.col("d.doc_ids").alias("doc_id"), F.col("d.keys").alias("text_key"),
+        F.col("d.lengths").alias("n_words"),
         F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"))
 

@@ -247,8 +247,9 @@ def links(rows: DataFrame, docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per document: doc_id, text_key, n_shingles, component_id, kept.
+    """One row per document: doc_id, text_key, n_shingles, component, component_id, kept.
 
+    ``component`` identifies the group of linked documents (null without words).
     ``component_id`` is the smallest doc_id that can be reached over links, the
     document's own included; ``kept`` marks the document that has it.  A text
     without words is linked with nothing.  Rows without a doc_id take part; they
@@ -259,11 +260,12 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     grouped = rows.where("node is not null").select("doc_id", "text_key", "n_shingles", "node").join(
         root, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    alone = rows.where("node is null").select("doc_id", "text_key", "n_shingles", F.col("doc_id").alias("component_id"))
-    return grouped.join(smallest, "root").select(alone.columns).unionByName(alone).withColumn(
+    alone = rows.where("node is null").select(
+        "doc_id", "text_key", "n_shingles", F.col("node").alias("component"), F.col("doc_id").alias("component_id"))
+    return grouped.join(smallest, "root").withColumnRenamed("root", "component").select(alone.columns).unionByName(alone).withColumn(
         "kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """All documents with the component of near-duplicates that each belongs to."""
-    return near_duplicates(documents(spark, folder)).drop("text_key")
+    return near_duplicates(documents(spark, folder)).drop("text_key", "component")

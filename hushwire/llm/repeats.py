@@ -23,6 +23,7 @@ which equal windows share, and in the end by the windows' hashes.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -220,14 +221,15 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
                     spans += 1
                 at = max(at, b)
             kept = b"".join([*kept, data[at:]])
-            out.append((key, len(data) - len(kept), spans, kept))
-        yield as_columns(out, "text_key", "n_removed", "n_spans", "kept")
+            out.append((key, len(data) - len(kept), spans, kept.decode("utf-8", "ignore"), sha256(kept).hexdigest()))
+        yield as_columns(out, "text_key", "n_removed", "n_spans", "kept", "kept_sha256")
 
 
 def without_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Texts that hold a repeated passage: text_key, n_removed, n_spans, kept.
+    """Texts that hold a repeated passage: text_key, n_removed, n_spans, kept, kept_sha256.
 
-    ``kept`` is what remains as bytes; a cut may fall inside a character.  Each
+    ``kept`` is what remains.  A cut may fall inside a character, whose other
+    bytes are left out there, but not in the digest of the remaining bytes.  Each
     different text has one row, whatever the number of its copies.  Texts that
     are not listed, among them null and short ones, have nothing to remove.
     """
@@ -262,14 +264,14 @@ def without_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
 
     listed = whole.unionByName(partly).distinct().groupBy("text_key").agg(
         F.collect_list(F.struct("begin", "end")).alias("parts"))  # no more than the text has bytes
-    return map_batches(bodies.join(listed, "text_key"), _cut, "text_key binary, n_removed long, n_spans long, kept binary")
+    return map_batches(bodies.join(listed, "text_key"), _cut, "text_key binary, n_removed long, n_spans long, kept string, kept_sha256 string")
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """All documents with what the removal of repeated passages takes from each, and a digest of the rest."""
     docs = documents(spark, folder)
     text = F.coalesce(F.col("text"), F.lit(""))
-    changed = without_repeats(docs).select("text_key", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    changed = without_repeats(docs).drop("kept")
     rows = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), F.octet_length(text).cast("long").alias("n_bytes"),
                        F.sha2(text.cast("binary"), 256).alias("own"))
     zero = F.lit(0).cast("long")
