@@ -145,6 +145,26 @@ def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
         "word").agg(F.sum("n").alias("n"))
 
 
+def frequent(counts: DataFrame) -> list[tuple[bytes, int]]:
+    """The end token, and up to ``HEAD`` of the most frequent words, most frequent first.
+
+    A histogram of the counts in 16 steps for each power of two tells down to
+    which step all words fit, so no more than those reach Spark's driver.
+    """
+    step = F.floor(F.log2("n") * 16)
+    words = counts.where(F.length("word") > 0)
+    least, left = None, HEAD
+    for r in sorted(words.groupBy(step.alias("step")).count().collect(), key=lambda r: -r["step"]):
+        left -= r["count"]
+        if left < 0:
+            break
+        least = r["step"]
+    end = counts.where(F.length("word") == 0).collect()
+    table = words.where(step >= least if least is not None else F.lit(False)).toArrow()
+    found = sorted(zip(table["word"].to_pylist(), table["n"].to_pylist(), strict=True), key=lambda x: (-x[1], x[0]))
+    return [(END, end[0]["n"] if end else 0), *found]
+
+
 @dataclass
 class Scorer:
     """A trained model and the frequencies it stands on."""
@@ -160,8 +180,7 @@ class Scorer:
 def train(docs: DataFrame, counts: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Scorer:
     """Learn from all documents given; ``counts`` is their stored ``word_counts``."""
     total = counts.agg(F.count(F.lit(1)).alias("v"), F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first()
-    top = [(bytes(r["word"]), r["n"]) for r in counts.orderBy(F.desc("n"), "word").limit(HEAD).collect()]
-    top = [(END, dict(top).get(END, 0)), *[x for x in top if x[0] != END]]
+    top = frequent(counts)
     known, number = top[:VOCABULARY - 1], {w: i for i, (w, _) in enumerate(top)}
     rare = total["n"] - sum(n for _, n in known)
     frequency = np.array([rare, *[n for _, n in known]], np.float64) + 1
