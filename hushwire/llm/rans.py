@@ -49,15 +49,15 @@ def _encode_block(index: np.ndarray, freq: np.ndarray, start: np.ndarray) -> byt
     words, sizes = [None] * steps, np.zeros(steps, np.int64)
     saved = [None] * (-(-steps // STEPS))
     f_all, c_all = freq[index], start[index]
-    limit = np.uint64(63 - BITS)
+    limit = f_all << np.uint64(63 - BITS)
     for t in range(steps - 1, -1, -1):
         a, b = t * lanes, min(n, (t + 1) * lanes)
         x, f = state[:b - a], f_all[a:b]
-        full = x >= f << limit
+        full = np.flatnonzero(x >= limit[a:b])
         out = x[full]
         words[t] = out.astype(np.uint32)  # the low half
         sizes[t] = len(out)
-        x = np.where(full, x >> WORD, x)
+        x[full] = out >> WORD
         q = x // f
         state[:b - a] = (q << np.uint64(BITS)) + (x - q * f) + c_all[a:b]
         if t % STEPS == 0:

@@ -15,7 +15,7 @@ import os
 import numpy as np
 
 MAX_PIECES = 1_200_000  # distinct pieces kept per Python worker; beyond that the store starts afresh
-LINE = 200  # pieces encoded in one line
+LINE = 64  # pieces encoded in one line
 FIRST = "\0"  # marks the piece that opens a text; all others follow a space
 
 
@@ -74,20 +74,23 @@ class PieceEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as bytes."""
-        cut: list[list[str]] = []
-        for text in texts:
-            plain = self.mark and FIRST not in text and not any(s in text for s in self.special)
-            cut.append((FIRST + text).split(" ") if plain else [])
-        new = set().union(*cut).difference(self.pieces)
-        if len(self.pieces) + len(new) > MAX_PIECES:
+        if len(self.pieces) > MAX_PIECES:
             self.pieces.clear()
-            new = set().union(*cut)
+        known, rows, new = self.pieces.get, [], set()
+        for text in texts:
+            if not self.mark or FIRST in text or any(s in text for s in self.special):
+                rows.append(([None], [], [0]))
+                continue
+            pieces = (FIRST + text).split(" ")
+            ids = list(map(known, pieces))
+            gaps = [i for i, x in enumerate(ids) if x is None] if None in ids else []
+            new.update([pieces[i] for i in gaps])
+            rows.append((ids, pieces, gaps))
         # an empty piece or one that ends in white space would merge with the space after it
         self._learn([p for p in new if p == FIRST or p and not p[-1].isspace()])
-        out, known = [], self.pieces.__getitem__
-        for text, pieces in zip(texts, cut, strict=True):
-            try:
-                out.append(b"".join(map(known, pieces)) if pieces else self.whole(text))
-            except KeyError:
-                out.append(self.whole(text))
+        out = []
+        for text, (ids, pieces, gaps) in zip(texts, rows, strict=True):
+            for i in gaps if pieces else ():
+                ids[i] = known(pieces[i])
+            out.append(self.whole(text) if gaps and None in ids else b"".join(ids))
         return out

@@ -30,7 +30,8 @@ def test_splicing_at_any_cut():
 def test_piecewise_ids_equal_whole_texts(spark, sf001):
     texts = [t or "" for _, t in odd_documents()]
     texts += [r.text for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()]
-    texts += [" lead", "trail ", "a \nb", "a\n b", "tab\t x", "\xa0 x", "x\xa0 y", "İ Σ ΑΣ ς", "e ́x", "\x1c x\x1c y"]
+    texts += [" lead", "trail ", "a \nb", "a\n b", "tab\t x", "\xa0 x", "x\xa0 y", "İ Σ ΑΣ ς", "e ́x", "\x1c x\x1c y", "\n", "\na", "a\n",
+              "a.\nb, c!\n\nd e\u0301. f\n.g it's.\nit's \n", "a\r\nb c.\x85\nd ...\n... x#\n#y", "a.\n b.\nc.\nd. 1.\n2,"]
     for name in FILES:
         e = PieceEncoder(tokenizer_file(name))
         for text, data in zip(texts, e.encode(texts), strict=True):

@@ -9,7 +9,7 @@ from hushwire.llm.tokens import load_tokenizer, tokenizer_file
 from tests.llm.conftest import odd_documents
 
 
-@pytest.mark.parametrize("n,top", [(0, 9), (1, 9), (7, 1), (1000, 5), (70_000, 50_000), (1_600_000, 200_000)])
+@pytest.mark.parametrize("n,top", [(0, 9), (1, 9), (7, 1), (1000, 5), (70_000, 50_000), (2_600_000, 200_000)])
 def test_round_trip(n, top):
     rng = np.random.default_rng(n)
     ids = np.minimum(rng.zipf(1.3, n), top).astype(np.uint32)
