@@ -37,7 +37,7 @@ LENGTH = 400
 GRAM = 100
 SPAN = LENGTH - GRAM + 1  # strings of an anchor's length in a window
 CHUNK = 1 << 20  # bytes searched for anchors at a time
-BLOCK = 4 << 20  # bytes of text sorted at a time
+BLOCK = 1 << 20  # bytes of text sorted at a time
 BUCKET = 4_096  # stretches that a bucket holds before it is split
 
 PERIOD = 32

@@ -14,7 +14,7 @@ import os
 
 import numpy as np
 
-MAX_PIECES = 1_200_000  # distinct pieces kept per Python worker; beyond that the store starts afresh
+MAX_PIECES = 1_000_000  # distinct pieces kept per Python worker; beyond that the store starts afresh
 LINE = 64  # pieces encoded in one line
 FIRST = "\0"  # marks the piece that opens a text; all others follow a space
 
