@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 WORD_RUN = r"(?U)\w+"
 
 # Characters U+0000 to U+0020 at either end of a value.
-EDGE_CONTROLS = r"^[\x00-\x20]+|[\x00-\x20]+$"
+# (\z is the very end; $ would also match before a closing line separator.)
+EDGE_CONTROLS = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 # The replacement written over every banned-term match.
 MASK = "***"

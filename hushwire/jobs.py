@@ -372,12 +372,16 @@ def stream_moderate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_resume(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Moderation stream stopped and restarted from its checkpoint before the final run."""
+    """Moderation stream over input that arrives in two parts, with a restart from its checkpoint in between."""
     from hushwire.session import work_dir
     from hushwire.streaming import moderation as sm
     root = work_dir(spark, "stream_resume")
-    sm.run(spark, _feed_paths(base_dir), root, flush=False)
-    sm.run(spark, _feed_paths(base_dir), root, flush=True)
+    paths = {feed: f"{root}/input/{feed}" for feed in fd.FEEDS}
+    for part in range(2):
+        for feed, path in paths.items():
+            rows = fd.read_feed(spark, base_dir, feed)
+            rows.filter(F.pmod(F.xxhash64("partition_no", "log_offset"), F.lit(2)) == part).write.mode("append").parquet(path)
+        sm.run(spark, paths, root, flush=part == 1)
     return sm.delivered(spark, root)
 
 
