@@ -124,9 +124,7 @@ def mask_texts(df: DataFrame, terms: DataFrame, text: str = "text", seq: str | N
                             F.col("_wordless"), F.col("_firsts"))
         res = fold(F.col(text), cands)
     else:
-        if seq is None:
-            raise ValueError("the shuffle plan needs a unique row key in `seq`")
-        df, cands = _shuffle_candidates(df, tab, text, seq, scope, max_broadcast_terms)
+        df, cands = _shuffle_candidates(df, tab, text, seq, scope)
         res = fold(F.col(text), cands)
     if count_hits:
         df = df.withColumn("_m", res).withColumn(out, F.col("_m.t")).withColumn("hits", F.col("_m.h")).drop("_m")
@@ -135,34 +133,26 @@ def mask_texts(df: DataFrame, terms: DataFrame, text: str = "text", seq: str | N
     return df.drop("_cands", "_dict", "_firsts", "_wordless")
 
 
-def _shuffle_candidates(df: DataFrame, tab: DataFrame, text: str, seq: str, scope: str | None,
-                        max_broadcast_terms: int):
-    """Candidate terms per row by a token equi-join; returns (df with `_cands`, column)."""
-    wordless = tab.filter(F.col("first").isNull())
-    if wordless.count() > max_broadcast_terms:
-        raise ValueError("too many terms without word characters to plan masking")
-    wordless_arr = wordless.agg(F.collect_list(F.struct(*_TERM_FIELDS))).scalar()
-    row_scope = F.col(scope).cast("string") if scope else F.lit(None).cast("string")
-    toks = df.select(F.col(seq).alias("_k"), row_scope.alias("_rs"),
-                     F.explode_outer(lowered_word_runs(F.col(text))).alias("_tok"))
-    cond = F.col("_tok") == F.col("first")
-    if scope:
-        cond = cond & (F.col("_rs") == F.col("scope"))
-    per_row = (toks.join(tab.filter(F.col("first").isNotNull()), cond)
-               .filter(F.col("since").isNull() | (F.col("since") <= F.col("_k")))
-               .groupBy("_k").agg(F.collect_list(F.struct(*_TERM_FIELDS)).alias("_c")))
-    joined = (df.join(per_row, F.col(seq) == F.col("_k"), "left").drop("_k")
-              .withColumn("_wordless", wordless_arr))
-    own = F.coalesce(F.col("_c"), F.array().cast(per_row.schema["_c"].dataType))
-
-    def extra_keep(d):
-        cond = d["since"].isNull() | (d["since"] <= F.col(seq))
-        if scope:
-            cond = cond & (d["scope"] == F.col(scope).cast("string"))
-        return cond
-    extra = F.filter(F.col("_wordless"), extra_keep)
-    cands = F.array_sort(F.array_distinct(F.concat(own, extra)))
-    return joined.withColumn("_cands", cands).drop("_c"), F.col("_cands")
+def _shuffle_candidates(df: DataFrame, tab: DataFrame, text: str, seq: str | None, scope: str | None):
+    """Candidate terms per row by an equi-join over the distinct texts; returns (df with `_cands`, column).
+
+    A term is found through its first run of word characters, and one without
+    word characters through its first character.  Masking may put a ``*`` where
+    there was none, so that character counts as present in every text.
+    """
+    keyed = tab.withColumn("_key", F.coalesce("first", F.substring("word", 1, 1)))
+    texts = df.select(F.col(text).alias("_t")).where("_t is not null").distinct()
+    marks = F.regexp_extract_all("_t", F.lit(r"(?U)\W"), F.lit(0))
+    tokens = F.array_distinct(F.concat(lowered_word_runs(F.col("_t")), marks, F.array(F.lit(MASK[0]))))
+    per_text = (texts.select("_t", F.explode(tokens).alias("_key")).join(keyed, "_key")
+                .groupBy("_t").agg(F.collect_list(F.struct(*_TERM_FIELDS)).alias("_c")))
+    joined = df.join(per_text, F.col(text) == F.col("_t"), "left").drop("_t")
+    own = F.coalesce(F.col("_c"), F.array().cast(per_text.schema["_c"].dataType))
+
+    def keep(d):
+        cond = d["since"].isNull() | (d["since"] <= F.col(seq)) if seq else F.lit(True)
+        return cond & (d["scope"] == F.col(scope).cast("string")) if scope else cond
+    return joined.withColumn("_cands", F.array_sort(F.array_distinct(F.filter(own, keep)))).drop("_c"), F.col("_cands")
 
 
 def mask_term(df: DataFrame, term: str, text: str = "text", normalize: bool = True) -> DataFrame:
