@@ -6,6 +6,8 @@ from functools import lru_cache
 
 import numpy as np
 
+from hushwire.llm.tables import clear_between_passes
+
 # Odd numbers, so that each has an inverse modulo 2 ** 64.
 BASES = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)
 
@@ -24,6 +26,9 @@ def _powers(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
     return np.cumprod(up), np.cumprod(down)
 
 
+clear_between_passes(_powers.cache_clear)
+
+
 class Stretches:
     """``hash(a, b)`` of bytes a to b of ``data``: equal bytes have equal hashes wherever they lie."""
 

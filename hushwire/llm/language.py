@@ -12,12 +12,13 @@ choice is marked as rejected.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from uuid import uuid4
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hushwire.llm.tables import documents
+from hushwire.llm.tables import begin_pass, documents
 from hushwire.operators.windows import top_k_per_group
 
 SAMPLE_DOCS = 100  # labelled documents per language
@@ -80,8 +81,11 @@ def language_of(text: Column, content: dict[str, bytes]) -> Column:
 
     A text that is null or has no letter gets ``und``, score 0, rejected.
     """
+    name = uuid4().hex
+
     @F.pandas_udf("lang string, score double, rejected boolean")
     def classify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        begin_pass(name)
         compressors = Compressors(content)
         for texts in batches:
             yield pd.DataFrame([compressors.classify(t) for t in texts], columns=["lang", "score", "rejected"])

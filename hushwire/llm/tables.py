@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Callable, Iterable, Iterator
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,6 +42,23 @@ def text_key(text: Column) -> Column:
     return F.unhex(F.md5(F.coalesce(text, F.lit(""))))
 
 
+_clear: list[Callable[[], None]] = []
+_pass: list[str] = [""]
+
+
+def clear_between_passes(clear: Callable[[], None]) -> None:
+    """Register a module's cache of a Python worker, which Spark reuses for tasks of all kinds."""
+    _clear.append(clear)
+
+
+def begin_pass(name: str) -> None:
+    """Empty the caches unless the worker's last task belonged to the same pass over a table."""
+    if _pass[0] != name:
+        for clear in _clear:
+            clear()
+        _pass[0] = name
+
+
 def as_columns(rows: Iterable[tuple], *names: str) -> dict[str, list]:
     """Rows as one list per column."""
     rows = list(rows)
@@ -53,9 +71,10 @@ def map_batches(df: DataFrame, rows: Callable[[Iterator[pa.RecordBatch]], Iterab
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import StructType
 
-    arrow = to_arrow_schema(StructType.fromDDL(schema))
+    arrow, name = to_arrow_schema(StructType.fromDDL(schema)), uuid4().hex
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        begin_pass(name)
         for columns in rows(batches):
             yield pa.RecordBatch.from_arrays([pa.array(columns[f.name], f.type) for f in arrow], schema=arrow)
 

@@ -14,6 +14,8 @@ import os
 
 import numpy as np
 
+from hushwire.llm.tables import clear_between_passes
+
 MAX_PIECES = 1_000_000  # distinct pieces kept per Python worker; beyond that the store starts afresh
 LINE = 64  # pieces encoded in one line
 FIRST = "\0"  # marks the piece that opens a text; all others follow a space
@@ -36,6 +38,8 @@ def load_tokenizer(path: str):
 
 _loaded: dict = {}
 _encoders: dict = {}
+clear_between_passes(_loaded.clear)
+clear_between_passes(_encoders.clear)
 
 
 class PieceEncoder:
