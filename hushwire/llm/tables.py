@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import tempfile
 from collections.abc import Callable, Iterable, Iterator
 from uuid import uuid4
@@ -56,6 +57,9 @@ def begin_pass(name: str) -> None:
     if _pass[0] != name:
         for clear in _clear:
             clear()
+        pa.default_memory_pool().release_unused()
+        if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # glibc keeps freed memory otherwise
+            trim(0)
         _pass[0] = name
 
 
