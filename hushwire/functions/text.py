@@ -49,22 +49,18 @@ def quote_literal(col: Column) -> Column:
     return F.concat(F.lit("\\Q"), F.replace(col, F.lit("\\E"), F.lit("\\E\\\\E\\Q")), F.lit("\\E"))
 
 
-def quote_literal_py(text: str) -> str:
-    r"""Python twin of :func:`quote_literal` for terms known while planning."""
-    return "\\Q" + text.replace("\\E", "\\E\\\\E\\Q") + "\\E"
-
-
-def term_pattern(col: Column) -> Column:
-    """Whole-word, ASCII-case-insensitive literal match of a term.
+def term_pattern(col: Column, unicode_case: bool = False) -> Column:
+    """Whole-word literal match of a term, ignoring the case of ASCII letters or, if asked, of all letters.
 
     The U flag is scoped to the boundaries so that case folding stays
-    ASCII-only while word boundaries are Unicode-aware.
+    ASCII-only by default while word boundaries are Unicode-aware.
     """
-    return F.concat(F.lit("(?U:\\b)(?i:"), quote_literal(col), F.lit(")(?U:\\b)"))
+    return F.concat(F.lit("(?U:\\b)(?iu:" if unicode_case else "(?U:\\b)(?i:"), quote_literal(col), F.lit(")(?U:\\b)"))
 
 
-def term_pattern_py(term: str) -> str:
-    return "(?U:\\b)(?i:" + quote_literal_py(term) + ")(?U:\\b)"
+def fold_case(col: Column) -> Column:
+    """One spelling for all strings that a match without regard to Unicode case takes as equal."""
+    return F.lower(F.upper(F.lower(F.translate(col, "\u0130", "i"))))
 
 
 def first_word_run(col: Column) -> Column:
@@ -77,8 +73,3 @@ def lowered_word_runs(col: Column) -> Column:
     """Distinct lower-cased word runs of a text (null text gives an empty array)."""
     runs = F.regexp_extract_all(F.coalesce(col, F.lit("")), F.lit(WORD_RUN), F.lit(0))
     return F.array_distinct(F.transform(runs, lambda t: F.lower(t)))
-
-
-def code_points(col: Column) -> Column:
-    """Length in Unicode code points (Spark's length counts code points)."""
-    return F.length(col)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from hushwire.operators import graph, masking, records, rules
 from hushwire.plans import analytics as an
 from hushwire.plans import moderation as mod
+from hushwire.session import work_dir
 from hushwire.sources import console
 from hushwire.sources import feeds as fd
 
@@ -72,29 +73,34 @@ def reject_malformed(spark: SparkSession, base_dir: str) -> DataFrame:
             .unionByName(records.rejects(f.judged_blocks(), fd.BLOCKS)))
 
 
-def validate_strict_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per feed: events, malformed count and the first malformed seq."""
-    f = _feeds(spark, base_dir)
-    return (records.strict_report(f.judged_messages(), fd.MESSAGES)
-            .unionByName(records.strict_report(f.judged_blocks(), fd.BLOCKS)))
-
-
 def validate_strict(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Strict load: returns the per-feed report; writes the decoded tables only when nothing is malformed.
+    """Strict load: writes the decoded ``messages`` and ``blocks`` below ``out_dir`` only when nothing is malformed.
 
-    With ``out_dir`` set the load is performed: it raises
-    :class:`~hushwire.operators.records.MalformedRecordError` naming the first
-    malformed record of each feed, or writes ``messages`` and ``blocks`` there.
+    Returns per feed the events, the malformed count and the first malformed
+    seq.  Otherwise it writes nothing and raises
+    :class:`~hushwire.operators.records.MalformedRecordError`, which names the
+    first malformed record of each feed and carries the same report.  Without
+    ``out_dir`` a fresh folder below ``spark.checkpoint.dir`` is used.
     """
-    report = validate_strict_report(spark, base_dir)
-    if out_dir is not None:
-        records.check_strict([r.asDict() for r in report.collect()])
-        f = _feeds(spark, base_dir)
-        f.messages().write.mode("errorifexists").parquet(f"{out_dir}/messages")
-        f.blocks().write.mode("errorifexists").parquet(f"{out_dir}/blocks")
+    f = _feeds(spark, base_dir)
+    counts = (records.strict_report(f.judged_messages(), fd.MESSAGES)
+              .unionByName(records.strict_report(f.judged_blocks(), fd.BLOCKS)))
+    report = spark.createDataFrame(counts.collect(), counts.schema)  # one row for each feed
+    records.check_strict(report)
+    out_dir = out_dir or work_dir(spark, "validate_strict")
+    f.messages().write.parquet(f"{out_dir}/messages")
+    f.blocks().write.parquet(f"{out_dir}/blocks")
     return report
 
 
+def validate_strict_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Attempt the strict load; returns its report whether it was refused or not."""
+    try:
+        return validate_strict(spark, base_dir)
+    except records.MalformedRecordError as refused:
+        return refused.report
+
+
 def encode_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     return records.encode_messages(_feeds(spark, base_dir).messages())
 
@@ -195,8 +201,13 @@ def repeat_offenders(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ moderation
 
-def moderate(spark: SparkSession, base_dir: str) -> DataFrame:
-    return mod.moderate(_feeds(spark, base_dir))
+def moderate(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Judge all messages; write delivered records and malformed events to ``out_dir``, return the delivered ones.
+
+    ``out_dir`` must not exist yet; by default it is a fresh folder below
+    ``spark.checkpoint.dir``.
+    """
+    return mod.write_outcomes(_feeds(spark, base_dir), out_dir or work_dir(spark, "moderate"))
 
 
 def moderate_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -225,7 +236,6 @@ def sink_moderated(spark: SparkSession, base_dir: str, out_dir: str | None = Non
 
     Without ``out_dir`` a fresh folder below ``spark.checkpoint.dir`` is used.
     """
-    from hushwire.session import work_dir
     from hushwire.sources import sinks
     out_dir = out_dir or work_dir(spark, "sink_moderated")
     sinks.append_once(sink_moderated_records(spark, base_dir), out_dir, "seq")
@@ -241,7 +251,13 @@ def upsert_moderated(spark: SparkSession, base_dir: str, table_dir: str) -> Data
 
 # ------------------------------------------------------------ console files
 
-def load_keyed_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+def load_keyed_lines(spark: SparkSession, base_dir: str, rejected_dir: str | None = None) -> DataFrame:
+    """Lines split into key and value; the others are written to ``rejected_dir`` with their file and the reason.
+
+    ``rejected_dir`` must not exist yet; by default it is a fresh folder below
+    ``spark.checkpoint.dir``.
+    """
+    reject_console_lines(spark, base_dir).write.parquet(rejected_dir or work_dir(spark, "rejected_lines"))
     return console.load_keyed_lines(console.read_console_lines(spark, base_dir))
 
 
@@ -249,9 +265,11 @@ def reject_console_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return console.reject_console_lines(console.read_console_lines(spark, base_dir))
 
 
-def moderate_console_files(spark: SparkSession, base_dir: str) -> DataFrame:
-    keyed = console.load_keyed_lines(console.read_console_lines(spark, base_dir))
-    out = mod.moderate_snapshot(mod.ConsoleFeeds(spark, keyed))
+def moderate_console_files(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Moderate console lines by all their rules; ``lines`` and ``records`` below ``out_dir`` hold rejects and output."""
+    out_dir = out_dir or work_dir(spark, "moderate_console_files")
+    keyed = load_keyed_lines(spark, base_dir, f"{out_dir}/lines")
+    out = mod.write_outcomes(mod.ConsoleFeeds(spark, keyed), f"{out_dir}/records", as_of=False)
     return out.withColumnRenamed("seq", "line_id")
 
 
@@ -324,9 +342,8 @@ def approx_top_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def message_length_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    f = _feeds(spark, base_dir)
-    delivered = mod.moderate(f).join(f.messages().select("seq", "ts"), "seq")
-    return an.message_length_quantiles(delivered)
+    delivered = mod.judge(_feeds(spark, base_dir)).filter(~F.col("blocked"))
+    return an.message_length_quantiles(delivered.select("ts", F.col("masked_text").alias("text")))
 
 
 def blocked_if_normalized(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -364,7 +381,6 @@ def _feed_paths(base_dir: str, feeds=fd.FEEDS) -> dict[str, str]:
 
 def stream_moderate(spark: SparkSession, base_dir: str) -> DataFrame:
     """The three feeds read as streams and moderated; returns the accumulated output."""
-    from hushwire.session import work_dir
     from hushwire.streaming import moderation as sm
     root = work_dir(spark, "stream_moderate")
     sm.run(spark, _feed_paths(base_dir), root, flush=True)
@@ -373,7 +389,6 @@ def stream_moderate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_resume(spark: SparkSession, base_dir: str) -> DataFrame:
     """Moderation stream over input that arrives in two parts, with a restart from its checkpoint in between."""
-    from hushwire.session import work_dir
     from hushwire.streaming import moderation as sm
     root = work_dir(spark, "stream_resume")
     paths = {feed: f"{root}/input/{feed}" for feed in fd.FEEDS}
@@ -386,7 +401,6 @@ def stream_resume(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_message_audit(spark: SparkSession, base_dir: str) -> DataFrame:
-    from hushwire.session import work_dir
     from hushwire.streaming import moderation as sm
     root = work_dir(spark, "stream_message_audit")
     sm.run(spark, _feed_paths(base_dir), root, flush=True)
@@ -394,7 +408,6 @@ def stream_message_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_hourly_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    from hushwire.session import work_dir
     from hushwire.streaming import moderation as sm
     root = work_dir(spark, "stream_hourly_counts")
     sm.run(spark, _feed_paths(base_dir), root, flush=True)
@@ -403,7 +416,6 @@ def stream_hourly_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_block_lists(spark: SparkSession, base_dir: str) -> DataFrame:
-    from hushwire.session import work_dir
     from hushwire.streaming import moderation as sm
     root = work_dir(spark, "stream_block_lists")
     sm.run_rules(spark, fd.table_path(base_dir, fd.BLOCKS), root, "edges")
@@ -411,7 +423,6 @@ def stream_block_lists(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_dictionary(spark: SparkSession, base_dir: str) -> DataFrame:
-    from hushwire.session import work_dir
     from hushwire.streaming import moderation as sm
     root = work_dir(spark, "stream_dictionary")
     sm.run_rules(spark, fd.table_path(base_dir, fd.WORDS), root, "terms")
@@ -419,13 +430,11 @@ def stream_dictionary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_dedupe_events(spark: SparkSession, base_dir: str) -> DataFrame:
-    from hushwire.session import work_dir
     from hushwire.streaming import moderation as sm
     return sm.run_dedupe(spark, _feed_paths(base_dir), work_dir(spark, "stream_dedupe_events"))
 
 
 def stream_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
-    from hushwire.session import work_dir
     from hushwire.streaming import moderation as sm
     return sm.run_rejects(spark, _feed_paths(base_dir, (fd.MESSAGES, fd.BLOCKS)), work_dir(spark, "stream_rejects"))
 

@@ -30,18 +30,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hushwire.functions.text import MASK, first_word_run, lowered_word_runs, strip_edge_controls, term_pattern
+from hushwire.functions.text import MASK, first_word_run, fold_case, lowered_word_runs, strip_edge_controls, term_pattern
 from hushwire.operators.ordered import asof_last
 from hushwire.operators.rules import dictionary_growth
 
-MAX_BROADCAST_TERMS = 20_000
+MAX_BROADCAST_TERMS = 2_000
 
 
-def term_table(terms: DataFrame, scope: str | None = None) -> DataFrame:
+def term_table(terms: DataFrame, scope: str | None = None, unicode_case: bool = False) -> DataFrame:
     """word, since, scope, first word run and compiled-pattern text of every term."""
     sc = F.col(scope).cast("string") if scope else F.lit(None).cast("string")
-    return terms.select("word", "since", sc.alias("scope"), first_word_run(F.col("word")).alias("first"),
-                        term_pattern(F.col("word")).alias("pattern"))
+    first = first_word_run(F.col("word"))
+    return terms.select("word", "since", sc.alias("scope"), (fold_case(first) if unicode_case else first).alias("first"),
+                        term_pattern(F.col("word"), unicode_case).alias("pattern"))
 
 
 _TERM_FIELDS = ["word", "since", "scope", "first", "pattern"]
@@ -65,7 +66,12 @@ def _fold_counting(text: Column, cands: Column) -> Column:
     return F.aggregate(cands, start, step)
 
 
-def _candidates(text: Column, seq: Column | None, scope: Column | None, dictionary: Column,
+def _tokens(text: Column, unicode_case: bool) -> Column:
+    runs = lowered_word_runs(text)
+    return F.array_distinct(F.transform(runs, fold_case)) if unicode_case else runs
+
+
+def _candidates(tokens: Column, seq: Column | None, scope: Column | None, dictionary: Column,
                 wordless: Column, firsts: Column) -> Column:
     """Sorted candidate terms of one row.
 
@@ -73,7 +79,7 @@ def _candidates(text: Column, seq: Column | None, scope: Column | None, dictiona
     runs (a hash intersection), and only the few hits are looked up in the
     dictionary; terms without word characters are always candidates.
     """
-    hits = F.array_intersect(lowered_word_runs(text), firsts)
+    hits = F.array_intersect(tokens, firsts)
     by_token = F.flatten(F.transform(hits, lambda h: F.filter(dictionary, lambda d: d["first"] == h)))
     both = F.concat(by_token, wordless)
 
@@ -97,7 +103,7 @@ def choose_strategy(terms: DataFrame, strategy: str, max_broadcast_terms: int) -
 def mask_texts(df: DataFrame, terms: DataFrame, text: str = "text", seq: str | None = "seq",
                out: str | None = None, strategy: str = "auto",
                max_broadcast_terms: int = MAX_BROADCAST_TERMS, count_hits: bool = False,
-               scope: str | None = None) -> DataFrame:
+               scope: str | None = None, unicode_case: bool = False) -> DataFrame:
     """Mask column ``text`` of ``df`` with ``terms`` (word, since).
 
     With ``seq`` set, a term applies to a row only when ``since <= seq``
@@ -106,10 +112,11 @@ def mask_texts(df: DataFrame, terms: DataFrame, text: str = "text", seq: str | N
     ``count_hits`` a column ``hits`` (array of word, matches replaced) is
     added, one element per candidate step.  With ``scope`` naming a column
     present in both ``df`` and ``terms``, a term only reaches rows of its own
-    scope.  A null ``since`` makes a term apply regardless of ``seq``.
+    scope.  A null ``since`` makes a term apply regardless of ``seq``.  With
+    ``unicode_case`` the case of all letters is ignored, not of ASCII ones only.
     """
     out = out or text
-    tab = term_table(terms, scope)
+    tab = term_table(terms, scope, unicode_case)
     plan = choose_strategy(tab, strategy, max_broadcast_terms)
     seq_col = F.col(seq) if seq else None
     fold = _fold_counting if count_hits else _fold
@@ -120,11 +127,11 @@ def mask_texts(df: DataFrame, terms: DataFrame, text: str = "text", seq: str | N
         firsts = worded.agg(F.collect_set("first")).scalar()
         # Subqueries may not sit inside higher-order functions; bind them to columns first.
         df = df.withColumn("_dict", dictionary).withColumn("_wordless", wordless).withColumn("_firsts", firsts)
-        cands = _candidates(F.col(text), seq_col, F.col(scope) if scope else None, F.col("_dict"),
+        cands = _candidates(_tokens(F.col(text), unicode_case), seq_col, F.col(scope) if scope else None, F.col("_dict"),
                             F.col("_wordless"), F.col("_firsts"))
         res = fold(F.col(text), cands)
     else:
-        df, cands = _shuffle_candidates(df, tab, text, seq, scope)
+        df, cands = _shuffle_candidates(df, tab, text, seq, scope, unicode_case)
         res = fold(F.col(text), cands)
     if count_hits:
         df = df.withColumn("_m", res).withColumn(out, F.col("_m.t")).withColumn("hits", F.col("_m.h")).drop("_m")
@@ -133,7 +140,8 @@ def mask_texts(df: DataFrame, terms: DataFrame, text: str = "text", seq: str | N
     return df.drop("_cands", "_dict", "_firsts", "_wordless")
 
 
-def _shuffle_candidates(df: DataFrame, tab: DataFrame, text: str, seq: str | None, scope: str | None):
+def _shuffle_candidates(df: DataFrame, tab: DataFrame, text: str, seq: str | None, scope: str | None,
+                        unicode_case: bool):
     """Candidate terms per row by an equi-join over the distinct texts; returns (df with `_cands`, column).
 
     A term is found through its first run of word characters, and one without
@@ -143,7 +151,7 @@ def _shuffle_candidates(df: DataFrame, tab: DataFrame, text: str, seq: str | Non
     keyed = tab.withColumn("_key", F.coalesce("first", F.substring("word", 1, 1)))
     texts = df.select(F.col(text).alias("_t")).where("_t is not null").distinct()
     marks = F.regexp_extract_all("_t", F.lit(r"(?U)\W"), F.lit(0))
-    tokens = F.array_distinct(F.concat(lowered_word_runs(F.col("_t")), marks, F.array(F.lit(MASK[0]))))
+    tokens = F.array_distinct(F.concat(_tokens(F.col("_t"), unicode_case), marks, F.array(F.lit(MASK[0]))))
     per_text = (texts.select("_t", F.explode(tokens).alias("_key")).join(keyed, "_key")
                 .groupBy("_t").agg(F.collect_list(F.struct(*_TERM_FIELDS)).alias("_c")))
     joined = df.join(per_text, F.col(text) == F.col("_t"), "left").drop("_t")

@@ -65,16 +65,20 @@ def strict_report(judged: DataFrame, feed: str) -> DataFrame:
 
 
 class MalformedRecordError(ValueError):
-    """Raised by a strict load when a feed holds an undecodable record."""
+    """Raised by a strict load when a feed holds an undecodable record; ``report`` has the counts of each feed."""
 
+    def __init__(self, message: str, report: DataFrame):
+        super().__init__(message)
+        self.report = report
 
-def check_strict(report_rows: list) -> None:
+
+def check_strict(report: DataFrame) -> None:
     """Raise naming the first malformed record of each offending feed."""
-    bad = [r for r in report_rows if r["malformed"]]
+    bad = [r for r in report.collect() if r["malformed"]]
     if bad:
         detail = "; ".join(f"{r['feed']}: {r['malformed']} malformed, first at seq {r['first_malformed_seq']}"
                            for r in bad)
-        raise MalformedRecordError(f"strict load refused: {detail}")
+        raise MalformedRecordError(f"strict load refused: {detail}", report)
 
 
 def encode_messages(messages: DataFrame) -> DataFrame:

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from hushwire.functions.text import WORD_RUN, normalize_id
 from hushwire.operators import windows
-from hushwire.plans import moderation as mod
-from hushwire.plans.moderation import BLOCKED, DELIVERED, MALFORMED, Feeds
+from hushwire.plans.moderation import BLOCKED, DELIVERED, MALFORMED
 
 DAY_US = 86_400_000_000
 HOUR_US = 3_600_000_000
+SALTS = 32  # parts of a hot pair
 
 
 def utc_day(ts: str = "ts"):
@@ -92,13 +92,18 @@ def sender_block_rate(audit: DataFrame) -> DataFrame:
 
 
 def edge_block_hits(messages: DataFrame, edges: DataFrame) -> DataFrame:
-    """Per edge, the accepted messages it stops (recipient = blocker, sender = blocked, seq >= since)."""
-    m = messages.select("seq", "recipient", "sender")
+    """Per edge, the accepted messages it stops (recipient = blocker, sender = blocked, seq >= since).
+
+    A busy pair's messages are dealt over ``SALTS`` join keys and counted
+    there; only those partial counts meet again.
+    """
+    m = messages.select("seq", "recipient", "sender", F.pmod(F.xxhash64("seq"), F.lit(SALTS)).cast("int").alias("salt"))
     e = edges.select("blocker", "blocked", "since")
-    hits = (m.join(e, (F.col("recipient") == F.col("blocker")) & (F.col("sender") == F.col("blocked"))
-                   & (F.col("seq") >= F.col("since")))
-            .groupBy("blocker", "blocked").agg(F.count(F.lit(1)).alias("stopped"),
-                                               F.max("seq").alias("last_stopped_seq")))
+    dealt = e.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    part = (m.join(dealt, (F.col("recipient") == F.col("blocker")) & (F.col("sender") == F.col("blocked"))
+                   & (F.col("salt") == F.col("_salt")) & (F.col("seq") >= F.col("since")))
+            .groupBy("blocker", "blocked", "_salt").agg(F.count(F.lit(1)).alias("n"), F.max("seq").alias("last")))
+    hits = part.groupBy("blocker", "blocked").agg(F.sum("n").alias("stopped"), F.max("last").alias("last_stopped_seq"))
     return (e.join(hits, ["blocker", "blocked"], "left")
             .select("blocker", "blocked", "since", F.coalesce("stopped", F.lit(0)).cast("bigint").alias("stopped"),
                     "last_stopped_seq"))
@@ -194,16 +199,12 @@ def message_bursts(messages: DataFrame, limit: int = 20, span_s: int = 60) -> Da
 
 def sender_sessions(messages: DataFrame, gap_s: int = 1800) -> DataFrame:
     rows = messages.filter(F.col("sender").isNotNull()).select("seq", "sender", "recipient", "ts")
-    tagged = windows.sessions(rows, "sender", "ts", gap_s * 1_000_000, DAY_US)
+    tagged = windows.sessions(rows, "sender", "ts", gap_s * 1_000_000, HOUR_US)
     return tagged.groupBy("sender", "session_start").agg(
         F.max("ts").alias("session_end"), F.count(F.lit(1)).alias("messages"),
         F.count_distinct("recipient").alias("recipients"))
 
 
-def audit_of(f: Feeds) -> DataFrame:
-    return mod.message_audit(f)
-
-
 def block_churn_daily(blocks: DataFrame, edges: DataFrame, k: int = 100) -> DataFrame:
     """Per UTC day: block events, new edges, new mutual pairs, and new edges aimed at the most blocked.
 

@@ -13,6 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hushwire.functions.jsonrec import encode_flat_record
 from hushwire.operators import blocking, masking, records, rules
 from hushwire.session import ensure_checkpoint_dir
 from hushwire.sources import feeds as fd
@@ -20,6 +21,7 @@ from hushwire.sources import feeds as fd
 DELIVERED = "delivered"
 BLOCKED = "blocked"
 MALFORMED = "malformed"
+REJECTED = "rejected"
 
 OUTPUT_COLUMNS = ["seq", "key", "sender", "recipient", "text"]
 
@@ -97,18 +99,33 @@ def judge_frames(messages: DataFrame, edges: DataFrame, terms: DataFrame, as_of:
                               scope="partition_no" if scoped else None).drop("_to_mask")
 
 
-def audit_frames(judged_messages: DataFrame, judged: DataFrame) -> DataFrame:
-    """Audit rows from all judged message events and the block/mask verdicts of accepted ones."""
-    j = judged.select("seq", "blocked", "masked_text", "text")
-    allm = judged_messages.select("seq", "ts", "key", "reason", "sender", "recipient")
-    joined = allm.join(j, "seq", "left")
-    status = (F.when(F.col("reason").isNotNull(), F.lit(MALFORMED))
-              .when(F.col("blocked"), F.lit(BLOCKED)).otherwise(F.lit(DELIVERED)))
-    masked = F.when(status == DELIVERED, ~F.col("masked_text").eqNullSafe(F.col("text")))
-    ok = F.col("reason").isNull()
-    return joined.select("seq", "ts", "key", status.alias("status"), masked.alias("masked"),
-                         F.when(ok, F.col("sender")).alias("sender"),
-                         F.when(ok, F.col("recipient")).alias("recipient"))
+def judge_events(f: Feeds, as_of: bool = True) -> DataFrame:
+    """Every message event in one pass: malformed ones keep their ``reason`` and go through unblocked, without text."""
+    return judge_frames(f.judged_messages(), f.edges(), f.terms(), as_of=as_of, mask_strategy=f.mask_strategy)
+
+
+def outcomes(f: Feeds, as_of: bool = True) -> DataFrame:
+    """What a run writes: feed, seq, key, value, reason and ``outcome``.
+
+    ``delivered`` rows hold a compact JSON record with the masked text;
+    ``rejected`` ones a malformed message or block event as read, and why.
+    """
+    passed = judge_events(f, as_of).filter(~F.col("blocked"))
+    record = encode_flat_record([("from", F.col("sender")), ("to", F.col("recipient")), ("text", F.col("masked_text"))])
+    value = F.when(F.col("reason").isNull(), record).otherwise(F.col("value"))
+    rows = passed.select(F.lit(fd.MESSAGES).alias("feed"), "seq", "key", value.alias("value"), "reason")
+    return rows.unionByName(records.rejects(f.judged_blocks(), fd.BLOCKS)).withColumn(
+        "outcome", F.when(F.col("reason").isNull(), F.lit(DELIVERED)).otherwise(F.lit(REJECTED)))
+
+
+def write_outcomes(f: Feeds, path: str, as_of: bool = True) -> DataFrame:
+    """Write :func:`outcomes` to the new folder ``path``; returns the delivered messages read back from it."""
+    rows = outcomes(f, as_of)
+    rows.write.partitionBy("outcome").parquet(path)
+    record = F.from_json("value", "`from` string, `to` string, `text` string")
+    written = f.spark.read.schema(rows.schema).parquet(path).filter(F.col("outcome") == DELIVERED)
+    return written.select("seq", "key", record.alias("r")).select(
+        "seq", "key", F.col("r.from").alias("sender"), F.col("r.to").alias("recipient"), "r.text")
 
 
 def moderate(f: Feeds) -> DataFrame:
@@ -134,7 +151,11 @@ def moderate_scoped(f: Feeds) -> DataFrame:
 
 def message_audit(f: Feeds) -> DataFrame:
     """One row per message event: seq, ts, key, status, masked, sender, recipient."""
-    return audit_frames(f.judged_messages(), judge(f, as_of=True))
+    status = (F.when(F.col("reason").isNotNull(), F.lit(MALFORMED))
+              .when(F.col("blocked"), F.lit(BLOCKED)).otherwise(F.lit(DELIVERED)))
+    masked = F.when(status == DELIVERED, ~F.col("masked_text").eqNullSafe(F.col("text")))
+    return judge_events(f).select("seq", "ts", "key", status.alias("status"), masked.alias("masked"),
+                                  "sender", "recipient")
 
 
 def keep_delivered(audit: DataFrame) -> DataFrame:
@@ -274,7 +295,7 @@ def late_rule_verdicts(f: Feeds) -> DataFrame:
     edges = (f.blocks().join(arr[fd.BLOCKS], "seq").groupBy("blocker", "blocked")
              .agg(F.min("arrival_us").alias("since")))
     terms = f.words().join(arr[fd.WORDS], "seq").groupBy("word").agg(F.min("arrival_us").alias("since"))
-    by_arrival = judge_frames(msgs, edges, terms, as_of=True, mask_strategy="broadcast").select(
+    by_arrival = judge_frames(msgs, edges, terms, as_of=True, mask_strategy=f.mask_strategy).select(
         F.col("msg_seq").alias("seq"),
         F.when(F.col("blocked"), F.lit(BLOCKED)).otherwise(F.lit(DELIVERED)).alias("status_by_arrival"),
         F.col("masked_text").alias("text_by_arrival"))

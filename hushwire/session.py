@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -52,18 +53,16 @@ def work_dir(spark: SparkSession, name: str) -> str:
     cuts) write below ``spark.checkpoint.dir`` so that every executor sees
     the same files.  Each call returns a new, unused path.
     """
+    ensure_checkpoint_dir(spark)
     root = checkpoint_root(spark)
-    if root is None:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder shared by the cluster")
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(root)
     return os.path.join(root.rstrip("/"), "hushwire", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` write below ``spark.checkpoint.dir``."""
+    """Make ``DataFrame.checkpoint()`` write below ``spark.checkpoint.dir``; where unset, a local session gets a folder."""
     root = checkpoint_root(spark)
+    if root is None and spark.sparkContext.master.split("[")[0] == "local":
+        root = tempfile.mkdtemp(prefix="hushwire-")
     if root is None:
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder shared by the cluster")
     if spark.sparkContext.getCheckpointDir() is None:

@@ -23,13 +23,6 @@ def read_console_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, CONSOLE).select("line_id", "file", "line")
 
 
-def read_text_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
-    """Console files on disk as (line_id, file, line); line_id orders lines within a file."""
-    raw = spark.read.text(paths, wholetext=False).withColumn("file", F.element_at(
-        F.split(F.input_file_name(), "/"), -1))
-    return raw.select(F.monotonically_increasing_id().alias("line_id"), "file", F.col("value").alias("line"))
-
-
 def _cleaned(lines: DataFrame) -> DataFrame:
     clean = F.regexp_replace(F.regexp_replace(F.col("line"), "^\\uFEFF", ""), "\r\\z", "")
     reason = (F.when(clean == "", F.lit("empty"))

@@ -17,8 +17,7 @@ def merge_new_rows(df: DataFrame, path: str, key: str = "seq") -> None:
 
     Existing rows are never rewritten, so running the merge again changes
     nothing.  The new rows are found with a left anti join on the key (both
-    sides shuffle on it once) and appended in one committed write.  Returns
-    the number of rows inserted.
+    sides shuffle on it once) and appended in one committed write.
     """
     spark = df.sparkSession
     if _table_exists(spark, path):

@@ -28,7 +28,6 @@ def test_snapshot_matches_model(spark, case):
     got = {r.seq: (r.key, r.sender, r.recipient, r.text) for r in jobs.moderate_snapshot(spark, base).collect()}
     want = model.moderate(as_of=False)
     assert got == want
-    assert set(got) <= set(model.moderate(as_of=True)) | set(got)
 
 
 def test_audit_matches_model(spark, case):
