@@ -13,6 +13,7 @@ import unicodedata
 import pyarrow.parquet as pq
 
 _WORD_CATEGORIES = {"Lu", "Ll", "Lt", "Lm", "Lo", "Nl", "Mn", "Me", "Mc", "Nd", "Pc"}
+_ASCII_LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
 
 
 def is_word(ch: str) -> bool:
@@ -115,7 +116,8 @@ def mask(text: str | None, terms: list[str]) -> str | None:
     if text is None:
         return None
     for t in sorted(terms, key=lambda w: w.encode("utf-8")):
-        text, _ = mask_one(text, t)
+        if t.translate(_ASCII_LOWER) in text.translate(_ASCII_LOWER):
+            text, _ = mask_one(text, t)
     return text
 
 
