@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from hushwire.operators import graph, masking, records, rules
 from hushwire.plans import analytics as an
 from hushwire.plans import moderation as mod
+from hushwire.plans import rule_effects as effects
 from hushwire.session import work_dir
 from hushwire.sources import console
 from hushwire.sources import feeds as fd
@@ -373,6 +374,49 @@ def hourly_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return an.hourly_counts(mod.message_audit(_feeds(spark, base_dir)))
 
 
+# ------------------------------------------------------------ effects of rules
+
+def hold_time_errors(spark: SparkSession, base_dir: str, hours: tuple[int, ...] = effects.HOLD_HOURS) -> DataFrame:
+    """Wrong verdicts caused by late rules when messages are held back for each number of hours."""
+    return effects.hold_time_errors(_feeds(spark, base_dir), fd.read_table(spark, base_dir, fd.ARRIVALS), hours)
+
+
+def redact_history(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Correct delivered messages by all rules known today; returns the withdrawals and new texts.
+
+    ``out_dir`` (by default a fresh folder below ``spark.checkpoint.dir``) gets
+    the output of the moderation in ``records``, the ``changes`` and the
+    ``corrected`` output.
+    """
+    out_dir = out_dir or work_dir(spark, "redact_history")
+    f = _feeds(spark, base_dir)
+    delivered = mod.write_outcomes(f, f"{out_dir}/records")
+    effects.redactions(delivered, f).write.parquet(f"{out_dir}/changes")
+    changes = spark.read.parquet(f"{out_dir}/changes")
+    effects.redacted(delivered, changes).write.parquet(f"{out_dir}/corrected")
+    return changes
+
+
+def term_reaction_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    return effects.term_reaction_time(_feeds(spark, base_dir))
+
+
+def unicode_case_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    return effects.unicode_case_leaks(_feeds(spark, base_dir))
+
+
+def suggest_terms(spark: SparkSession, base_dir: str) -> DataFrame:
+    return effects.suggest_terms(_feeds(spark, base_dir))
+
+
+def moderate_topics(spark: SparkSession, topics: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Moderate records of the ``kafka`` source (all three topics); returns the records to publish.
+
+    ``out_dir`` is as in :func:`moderate`.
+    """
+    return mod.moderate_topics(mod.TopicFeeds(spark, topics), out_dir or work_dir(spark, "moderate_topics"))
+
+
 # ------------------------------------------------------------ streams
 
 def _feed_paths(base_dir: str, feeds=fd.FEEDS) -> dict[str, str]:
@@ -440,5 +484,17 @@ def stream_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_late_rules(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Messages judged differently when rules count by arrival order rather than by seq."""
-    return mod.late_rule_verdicts(_feeds(spark, base_dir))
+    """Messages judged differently when rules count by arrival rather than by seq, over feeds and receipts read as streams."""
+    from hushwire.streaming import moderation as sm
+    root = work_dir(spark, "stream_late_rules")
+    rows = sm.run_dedupe(spark, _feed_paths(base_dir), root)
+    receipts = sm.run_receipts(spark, fd.table_path(base_dir, fd.ARRIVALS), root)
+    return effects.late_rule_verdicts(mod.EventFeeds(spark, rows), receipts)
+
+
+def stream_block_surges(spark: SparkSession, base_dir: str, limit: int = 3) -> DataFrame:
+    """New block edges by which at least ``limit`` people have blocked the same user within a day."""
+    from hushwire.streaming import moderation as sm
+    root = work_dir(spark, "stream_block_surges")
+    sm.run_rules(spark, fd.table_path(base_dir, fd.BLOCKS), root, "edges")
+    return an.block_surges(sm.edges(spark, root), limit)

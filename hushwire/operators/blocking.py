@@ -25,13 +25,15 @@ def _message_keys(messages: DataFrame) -> DataFrame:
             .withColumn("_sk", F.when(no_sender, F.col("seq").cast("string")).otherwise(F.col("sender"))))
 
 
-def mark_blocked(messages: DataFrame, edges: DataFrame, as_of: bool = True, scoped: bool = False) -> DataFrame:
+def mark_blocked(messages: DataFrame, edges: DataFrame, as_of: bool = True, scoped: bool = False,
+                 carry: tuple[str, ...] = ()) -> DataFrame:
     """Add boolean ``blocked`` to accepted messages (false for a null sender).
 
     With ``scoped``, edges carry ``partition_no`` and only reach messages of
-    the same log partition.
+    the same log partition.  Columns ``carry`` of the edge that blocks a
+    message are added to it.
     """
-    cols = ["blocker", "blocked", "since"] + (["partition_no"] if scoped else [])
+    cols = ["blocker", "blocked", "since", *carry] + (["partition_no"] if scoped else [])
     e = edges.select(*[F.col(c).alias("_e_" + c) for c in cols]).withColumn("_e_nk", F.lit(False))
     m = _message_keys(messages)
     cond = ((F.col("recipient") == F.col("_e_blocker")) & (F.col("_sk") == F.col("_e_blocked"))
@@ -41,7 +43,7 @@ def mark_blocked(messages: DataFrame, edges: DataFrame, as_of: bool = True, scop
     if as_of:
         cond = cond & (F.col("_e_since") <= F.col("seq"))
     joined = m.join(e, cond, "left")
-    out = joined.withColumn("blocked", F.col("_e_since").isNotNull())
+    out = joined.withColumn("blocked", F.col("_e_since").isNotNull()).withColumns({c: F.col("_e_" + c) for c in carry})
     return out.drop("_nk", "_sk", *[c for c in joined.columns if c.startswith("_e_")])
 
 

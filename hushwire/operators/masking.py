@@ -27,6 +27,8 @@ Two exact plans pick the candidates:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,12 +39,13 @@ from hushwire.operators.rules import dictionary_growth
 MAX_BROADCAST_TERMS = 2_000
 
 
-def term_table(terms: DataFrame, scope: str | None = None, unicode_case: bool = False) -> DataFrame:
-    """word, since, scope, first word run and compiled-pattern text of every term."""
+def term_table(terms: DataFrame, scope: str | None = None, unicode_case: bool = False,
+               fields: tuple[str, ...] = ()) -> DataFrame:
+    """word, since, scope, first word run, compiled-pattern text and ``fields`` of every term."""
     sc = F.col(scope).cast("string") if scope else F.lit(None).cast("string")
     first = first_word_run(F.col("word"))
     return terms.select("word", "since", sc.alias("scope"), (fold_case(first) if unicode_case else first).alias("first"),
-                        term_pattern(F.col("word"), unicode_case).alias("pattern"))
+                        term_pattern(F.col("word"), unicode_case).alias("pattern"), *fields)
 
 
 _TERM_FIELDS = ["word", "since", "scope", "first", "pattern"]
@@ -55,14 +58,20 @@ def _fold(text: Column, cands: Column) -> Column:
     return F.aggregate(cands, text, step)
 
 
-def _fold_counting(text: Column, cands: Column) -> Column:
-    """Fold that also records, per step, the word and the number of matches replaced."""
-    start = F.struct(text.alias("t"), F.array().cast("array<struct<word:string,n:bigint>>").alias("h"))
+def _fold_counting(text: Column, cands: Column, noted: dict[str, str], in_force: Callable[[Column], Column] | None) -> Column:
+    """Fold that also records, per step, the ``noted`` fields (name and type) of the term and its number ``n`` of matches.
+
+    With ``in_force``, only terms that pass it replace their matches; those of
+    the others are counted and left in the text.
+    """
+    hit = ",".join(f"{name}:{kind}" for name, kind in (noted | {"n": "bigint"}).items())
+    start = F.struct(text.alias("t"), F.array().cast(f"array<struct<{hit}>>").alias("h"))
 
     def step(acc, d):
         n = F.size(F.regexp_extract_all(F.coalesce(acc["t"], F.lit("")), d["pattern"], F.lit(0))).cast("bigint")
-        return F.struct(F.regexp_replace(acc["t"], d["pattern"], F.lit(MASK)).alias("t"),
-                        F.array_append(acc["h"], F.struct(d["word"].alias("word"), n.alias("n"))).alias("h"))
+        masked = F.regexp_replace(acc["t"], d["pattern"], F.lit(MASK))
+        return F.struct((F.when(in_force(d), masked).otherwise(acc["t"]) if in_force else masked).alias("t"),
+                        F.array_append(acc["h"], F.struct(*[d[c].alias(c) for c in noted], n.alias("n"))).alias("h"))
     return F.aggregate(cands, start, step)
 
 
@@ -71,7 +80,7 @@ def _tokens(text: Column, unicode_case: bool) -> Column:
     return F.array_distinct(F.transform(runs, fold_case)) if unicode_case else runs
 
 
-def _candidates(tokens: Column, seq: Column | None, scope: Column | None, dictionary: Column,
+def _candidates(tokens: Column, keep: Callable[[Column], Column], dictionary: Column,
                 wordless: Column, firsts: Column) -> Column:
     """Sorted candidate terms of one row.
 
@@ -81,16 +90,7 @@ def _candidates(tokens: Column, seq: Column | None, scope: Column | None, dictio
     """
     hits = F.array_intersect(tokens, firsts)
     by_token = F.flatten(F.transform(hits, lambda h: F.filter(dictionary, lambda d: d["first"] == h)))
-    both = F.concat(by_token, wordless)
-
-    def keep(d):
-        cond = F.lit(True)
-        if seq is not None:
-            cond = d["since"].isNull() | (d["since"] <= seq)
-        if scope is not None:
-            cond = cond & (d["scope"] == scope.cast("string"))
-        return cond
-    return F.array_sort(F.filter(both, keep))
+    return F.array_sort(F.filter(F.concat(by_token, wordless), keep))
 
 
 def choose_strategy(terms: DataFrame, strategy: str, max_broadcast_terms: int) -> str:
@@ -103,45 +103,60 @@ def choose_strategy(terms: DataFrame, strategy: str, max_broadcast_terms: int) -
 def mask_texts(df: DataFrame, terms: DataFrame, text: str = "text", seq: str | None = "seq",
                out: str | None = None, strategy: str = "auto",
                max_broadcast_terms: int = MAX_BROADCAST_TERMS, count_hits: bool = False,
-               scope: str | None = None, unicode_case: bool = False) -> DataFrame:
+               scope: str | None = None, unicode_case: bool = False, fields: tuple[str, ...] = (),
+               applies: Callable[[Column], Column] | None = None,
+               watch: Callable[[Column], Column] | None = None) -> DataFrame:
     """Mask column ``text`` of ``df`` with ``terms`` (word, since).
 
     With ``seq`` set, a term applies to a row only when ``since <= seq``
     (the dictionary as of that row); with ``seq=None`` every term applies.
     The result goes to ``out`` (default: ``text`` itself).  With
-    ``count_hits`` a column ``hits`` (array of word, matches replaced) is
+    ``count_hits`` a column ``hits`` (array of word, since, ``fields``, matches ``n``) is
     added, one element per candidate step.  With ``scope`` naming a column
     present in both ``df`` and ``terms``, a term only reaches rows of its own
     scope.  A null ``since`` makes a term apply regardless of ``seq``.  With
     ``unicode_case`` the case of all letters is ignored, not of ASCII ones only.
+
+    ``applies`` is a further condition on a term, given as a struct that also
+    has the columns ``fields`` of ``terms``, and the row.  With ``count_hits``,
+    ``watch`` names terms in the same way that do not apply, but whose matches
+    are counted in their turn without being replaced.
     """
     out = out or text
-    tab = term_table(terms, scope, unicode_case)
+    tab = term_table(terms, scope, unicode_case, fields)
     plan = choose_strategy(tab, strategy, max_broadcast_terms)
-    seq_col = F.col(seq) if seq else None
-    fold = _fold_counting if count_hits else _fold
+
+    def in_force(d: Column) -> Column:
+        cond = d["since"].isNull() | (d["since"] <= F.col(seq)) if seq else F.lit(True)
+        if scope:
+            cond = cond & (d["scope"] == F.col(scope).cast("string"))
+        return cond & applies(d) if applies else cond
+
+    def keep(d: Column) -> Column:
+        return in_force(d) | watch(d) if watch else in_force(d)
+
+    entry = [*_TERM_FIELDS, *fields]
     if plan == "broadcast":
         worded = tab.filter(F.col("first").isNotNull())
-        dictionary = worded.agg(F.collect_list(F.struct(*_TERM_FIELDS))).scalar()
-        wordless = tab.filter(F.col("first").isNull()).agg(F.collect_list(F.struct(*_TERM_FIELDS))).scalar()
+        dictionary = worded.agg(F.collect_list(F.struct(*entry))).scalar()
+        wordless = tab.filter(F.col("first").isNull()).agg(F.collect_list(F.struct(*entry))).scalar()
         firsts = worded.agg(F.collect_set("first")).scalar()
         # Subqueries may not sit inside higher-order functions; bind them to columns first.
         df = df.withColumn("_dict", dictionary).withColumn("_wordless", wordless).withColumn("_firsts", firsts)
-        cands = _candidates(_tokens(F.col(text), unicode_case), seq_col, F.col(scope) if scope else None, F.col("_dict"),
-                            F.col("_wordless"), F.col("_firsts"))
-        res = fold(F.col(text), cands)
+        cands = _candidates(_tokens(F.col(text), unicode_case), keep, F.col("_dict"), F.col("_wordless"), F.col("_firsts"))
     else:
-        df, cands = _shuffle_candidates(df, tab, text, seq, scope, unicode_case)
-        res = fold(F.col(text), cands)
+        df, cands = _shuffle_candidates(df, tab, text, keep, entry, unicode_case)
     if count_hits:
+        noted = {c: tab.schema[c].dataType.simpleString() for c in ("word", "since", *fields)}
+        res = _fold_counting(F.col(text), cands, noted, in_force if watch else None)
         df = df.withColumn("_m", res).withColumn(out, F.col("_m.t")).withColumn("hits", F.col("_m.h")).drop("_m")
     else:
-        df = df.withColumn(out, res)
+        df = df.withColumn(out, _fold(F.col(text), cands))
     return df.drop("_cands", "_dict", "_firsts", "_wordless")
 
 
-def _shuffle_candidates(df: DataFrame, tab: DataFrame, text: str, seq: str | None, scope: str | None,
-                        unicode_case: bool):
+def _shuffle_candidates(df: DataFrame, tab: DataFrame, text: str, keep: Callable[[Column], Column],
+                        entry: list[str], unicode_case: bool):
     """Candidate terms per row by an equi-join over the distinct texts; returns (df with `_cands`, column).
 
     A term is found through its first run of word characters, and one without
@@ -153,13 +168,9 @@ def _shuffle_candidates(df: DataFrame, tab: DataFrame, text: str, seq: str | Non
     marks = F.regexp_extract_all("_t", F.lit(r"(?U)\W"), F.lit(0))
     tokens = F.array_distinct(F.concat(_tokens(F.col("_t"), unicode_case), marks, F.array(F.lit(MASK[0]))))
     per_text = (texts.select("_t", F.explode(tokens).alias("_key")).join(keyed, "_key")
-                .groupBy("_t").agg(F.collect_list(F.struct(*_TERM_FIELDS)).alias("_c")))
+                .groupBy("_t").agg(F.collect_list(F.struct(*entry)).alias("_c")))
     joined = df.join(per_text, F.col(text) == F.col("_t"), "left").drop("_t")
     own = F.coalesce(F.col("_c"), F.array().cast(per_text.schema["_c"].dataType))
-
-    def keep(d):
-        cond = d["since"].isNull() | (d["since"] <= F.col(seq)) if seq else F.lit(True)
-        return cond & (d["scope"] == F.col(scope).cast("string")) if scope else cond
     return joined.withColumn("_cands", F.array_sort(F.array_distinct(F.filter(own, keep)))).drop("_c"), F.col("_cands")
 
 

@@ -11,25 +11,26 @@ from pyspark.sql import functions as F
 
 from hushwire.functions.jsonrec import decode_flat_records, encode_flat_record
 
+EVENT = ["seq", "partition_no", "ts", "key", "value"]
 MESSAGE_FIELDS = ["from", "to", "text"]
 MESSAGE_REQUIRED = ["to"]
 BLOCK_FIELDS = ["blockingUser", "blockedUser"]
 BLOCK_REQUIRED = ["blockingUser", "blockedUser"]
 
 
-def judge_messages(scanned: DataFrame) -> DataFrame:
+def judge_messages(scanned: DataFrame, *keep: str) -> DataFrame:
     """Every message event with ``reason`` (null when accepted) and its decoded fields.
 
-    Keeps seq, partition_no, ts, key and value; adds sender, recipient, text.
+    Keeps seq, partition_no, ts, key, value and ``keep``; adds sender, recipient, text.
     """
-    df = scanned.select("seq", "partition_no", "ts", "key", "value")
+    df = scanned.select(*dict.fromkeys([*EVENT, *keep]))
     df = decode_flat_records(df, "value", MESSAGE_FIELDS, MESSAGE_REQUIRED)
     return df.withColumnsRenamed({"from": "sender", "to": "recipient"})
 
 
-def judge_blocks(scanned: DataFrame) -> DataFrame:
+def judge_blocks(scanned: DataFrame, *keep: str) -> DataFrame:
     """Every block event with ``reason`` (null when accepted), blocker and blocked."""
-    df = scanned.select("seq", "partition_no", "ts", "key", "value")
+    df = scanned.select(*dict.fromkeys([*EVENT, *keep]))
     df = decode_flat_records(df, "value", BLOCK_FIELDS, BLOCK_REQUIRED)
     return df.withColumnsRenamed({"blockingUser": "blocker", "blockedUser": "blocked"})
 
@@ -48,10 +49,10 @@ def decode_blocks(scanned: DataFrame) -> DataFrame:
     return accepted(judge_blocks(scanned))
 
 
-def rejects(judged: DataFrame, feed: str) -> DataFrame:
-    """Quarantine rows: feed, seq, key, value (decoded string) and reason."""
+def rejects(judged: DataFrame, feed: str, *keep: str) -> DataFrame:
+    """Quarantine rows: feed, seq, key, value (decoded string), reason and the columns ``keep``."""
     return (judged.filter(F.col("reason").isNotNull())
-            .select(F.lit(feed).alias("feed"), "seq", "key", "value", "reason"))
+            .select(F.lit(feed).alias("feed"), "seq", "key", "value", "reason", *keep))
 
 
 def strict_report(judged: DataFrame, feed: str) -> DataFrame:

@@ -64,6 +64,13 @@ def top_blocked_users(edges: DataFrame, k: int = 100) -> DataFrame:
         "rank", "blocked", "blockers")
 
 
+def block_surges(edges: DataFrame, limit: int = 3) -> DataFrame:
+    """Edges that bring the people who first blocked the same user within 24 hours to ``limit`` or more."""
+    rows = edges.filter(F.col("blocker") != F.col("blocked")).select("since", F.col("first_ts").alias("ts"), "blocked")
+    counted = windows.sliding_count(rows, "blocked", "ts", 24 * HOUR_US, 24 * HOUR_US, out="blockers")
+    return counted.filter(F.col("blockers") >= limit).select("since", "ts", "blocked", "blockers")
+
+
 def top_blockers(edges: DataFrame, k: int = 100) -> DataFrame:
     per = (edges.filter(F.col("blocker") != F.col("blocked")).groupBy("blocker")
            .agg(F.count(F.lit(1)).alias("n_blocked"), F.sum("events").cast("bigint").alias("events")))

@@ -9,13 +9,16 @@ reads only the columns each job needs and pushes filters into the scans.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hushwire.functions.jsonrec import encode_flat_record
+from hushwire.functions.text import repair_utf8
 from hushwire.operators import blocking, masking, records, rules
 from hushwire.session import ensure_checkpoint_dir
+from hushwire.sources import console, kafka
 from hushwire.sources import feeds as fd
 
 DELIVERED = "delivered"
@@ -34,6 +37,8 @@ class Feeds:
     base_dir: str
     mask_strategy: str = "auto"
     _memo: dict = field(default_factory=dict)
+    #: Columns that tell where a record was read, kept in a run's outcomes.
+    place: ClassVar[tuple[str, ...]] = ()
 
     def _get(self, name, build):
         if name not in self._memo:
@@ -46,14 +51,14 @@ class Feeds:
 
     # messages
     def judged_messages(self) -> DataFrame:
-        return self._get("jm", lambda: records.judge_messages(self.scanned(fd.MESSAGES)))
+        return self._get("jm", lambda: records.judge_messages(self.scanned(fd.MESSAGES), *self.place))
 
     def messages(self) -> DataFrame:
         return self._get("m", lambda: records.accepted(self.judged_messages()))
 
     # blocks
     def judged_blocks(self) -> DataFrame:
-        return self._get("jb", lambda: records.judge_blocks(self.scanned(fd.BLOCKS)))
+        return self._get("jb", lambda: records.judge_blocks(self.scanned(fd.BLOCKS), *self.place))
 
     def blocks(self) -> DataFrame:
         return self._get("b", lambda: records.accepted(self.judged_blocks()))
@@ -85,10 +90,11 @@ def judge(f: Feeds, as_of: bool = True, scoped: bool = False, count_hits: bool =
 
 
 def judge_frames(messages: DataFrame, edges: DataFrame, terms: DataFrame, as_of: bool = True,
-                 scoped: bool = False, count_hits: bool = False, mask_strategy: str = "auto") -> DataFrame:
+                 scoped: bool = False, count_hits: bool = False, mask_strategy: str = "auto", **masks) -> DataFrame:
     """:func:`judge` over given accepted messages, edges (blocker, blocked, since) and terms (word, since).
 
-    With ``scoped`` both rule tables carry ``partition_no``.
+    With ``scoped`` both rule tables carry ``partition_no``.  ``masks`` go to
+    :func:`hushwire.operators.masking.mask_texts`.
     """
     marked = blocking.mark_blocked(messages, edges, as_of=as_of, scoped=scoped)
     if not as_of:
@@ -96,7 +102,7 @@ def judge_frames(messages: DataFrame, edges: DataFrame, terms: DataFrame, as_of:
     rows = marked.withColumn("_to_mask", F.when(~F.col("blocked"), F.col("text")))
     return masking.mask_texts(rows, terms, text="_to_mask", seq="seq", out="masked_text",
                               strategy=mask_strategy, count_hits=count_hits,
-                              scope="partition_no" if scoped else None).drop("_to_mask")
+                              scope="partition_no" if scoped else None, **masks).drop("_to_mask")
 
 
 def judge_events(f: Feeds, as_of: bool = True) -> DataFrame:
@@ -113,18 +119,22 @@ def outcomes(f: Feeds, as_of: bool = True) -> DataFrame:
     passed = judge_events(f, as_of).filter(~F.col("blocked"))
     record = encode_flat_record([("from", F.col("sender")), ("to", F.col("recipient")), ("text", F.col("masked_text"))])
     value = F.when(F.col("reason").isNull(), record).otherwise(F.col("value"))
-    rows = passed.select(F.lit(fd.MESSAGES).alias("feed"), "seq", "key", value.alias("value"), "reason")
-    return rows.unionByName(records.rejects(f.judged_blocks(), fd.BLOCKS)).withColumn(
+    rows = passed.select(F.lit(fd.MESSAGES).alias("feed"), "seq", "key", value.alias("value"), "reason", *f.place)
+    return rows.unionByName(records.rejects(f.judged_blocks(), fd.BLOCKS, *f.place)).withColumn(
         "outcome", F.when(F.col("reason").isNull(), F.lit(DELIVERED)).otherwise(F.lit(REJECTED)))
 
 
-def write_outcomes(f: Feeds, path: str, as_of: bool = True) -> DataFrame:
-    """Write :func:`outcomes` to the new folder ``path``; returns the delivered messages read back from it."""
+def stored_outcomes(f: Feeds, path: str, as_of: bool = True) -> DataFrame:
+    """Write :func:`outcomes` to the new folder ``path``; returns the delivered ones read back from it."""
     rows = outcomes(f, as_of)
     rows.write.partitionBy("outcome").parquet(path)
+    return f.spark.read.schema(rows.schema).parquet(path).filter(F.col("outcome") == DELIVERED)
+
+
+def write_outcomes(f: Feeds, path: str, as_of: bool = True) -> DataFrame:
+    """:func:`stored_outcomes` with the fields of each message's record."""
     record = F.from_json("value", "`from` string, `to` string, `text` string")
-    written = f.spark.read.schema(rows.schema).parquet(path).filter(F.col("outcome") == DELIVERED)
-    return written.select("seq", "key", record.alias("r")).select(
+    return stored_outcomes(f, path, as_of).select("seq", "key", record.alias("r")).select(
         "seq", "key", F.col("r.from").alias("sender"), F.col("r.to").alias("recipient"), "r.text")
 
 
@@ -271,36 +281,44 @@ class ConsoleFeeds(Feeds):
         self._keyed = keyed
 
     def scanned(self, feed: str) -> DataFrame:
-        from hushwire.sources import console
-        topic = {fd.MESSAGES: console.TOPIC_MESSAGES, fd.BLOCKS: console.TOPIC_BLOCKS,
-                 fd.WORDS: console.TOPIC_WORDS}[feed]
-        return self._get(("scan", feed), lambda: console.topic_records(self._keyed, topic))
+        return self._get(("scan", feed), lambda: console.topic_records(self._keyed, fd.TOPICS[feed]))
 
 
-def late_rule_verdicts(f: Feeds) -> DataFrame:
-    """Messages whose verdict differs when rules count by arrival instead of by seq.
+class TopicFeeds(Feeds):
+    """The three topics as records of the ``kafka`` source, copies of a record (topic, partition, offset) allowed.
 
-    The as-of machinery is reused with a different order: each event's
-    estimated arrival (:func:`hushwire.sources.feeds.arrivals`) stands in for
-    its seq, a rule's start becomes the arrival of its first event, and the
-    two verdicts are compared.
+    Records have no ``seq``; their timestamp takes its place, so a rule is in
+    force from its smallest timestamp on.
     """
-    arr = {feed: fd.arrivals(fd.read_feed(f.spark, f.base_dir, feed)) for feed in fd.FEEDS}
-    by_seq = judge(f, as_of=True).select(
-        "seq", "key", "sender", "recipient",
-        F.when(F.col("blocked"), F.lit(BLOCKED)).otherwise(F.lit(DELIVERED)).alias("status_by_seq"),
-        F.col("masked_text").alias("text_by_seq"))
-    msgs = (f.messages().join(arr[fd.MESSAGES], "seq")
-            .withColumnRenamed("seq", "msg_seq").withColumnRenamed("arrival_us", "seq"))
-    edges = (f.blocks().join(arr[fd.BLOCKS], "seq").groupBy("blocker", "blocked")
-             .agg(F.min("arrival_us").alias("since")))
-    terms = f.words().join(arr[fd.WORDS], "seq").groupBy("word").agg(F.min("arrival_us").alias("since"))
-    by_arrival = judge_frames(msgs, edges, terms, as_of=True, mask_strategy=f.mask_strategy).select(
-        F.col("msg_seq").alias("seq"),
-        F.when(F.col("blocked"), F.lit(BLOCKED)).otherwise(F.lit(DELIVERED)).alias("status_by_arrival"),
-        F.col("masked_text").alias("text_by_arrival"))
-    both = by_seq.join(by_arrival, "seq")
-    differs = ((F.col("status_by_seq") != F.col("status_by_arrival"))
-               | ~F.col("text_by_seq").eqNullSafe(F.col("text_by_arrival")))
-    return both.filter(differs).select("seq", "key", "sender", "recipient", "status_by_seq", "status_by_arrival",
-                                       "text_by_seq", "text_by_arrival")
+
+    place = ("partition_no", "log_offset")
+
+    def __init__(self, spark: SparkSession, topics: DataFrame, mask_strategy: str = "auto"):
+        super().__init__(spark, "", mask_strategy)
+        self._topics = topics
+
+    def scanned(self, feed: str) -> DataFrame:
+        rows = self._topics.filter(F.col("topic") == fd.TOPICS[feed]).dropDuplicates(["partition", "offset"])
+        return self._get(("scan", feed), lambda: kafka.feed(rows).withColumns(
+            {"seq": F.unix_micros("ts"), "value": repair_utf8(F.col("value"))}))
+
+
+def moderate_topics(f: TopicFeeds, path: str) -> DataFrame:
+    """Judge the messages of a broker's topics; returns the records to publish, with the place of each one's input.
+
+    The new folder ``path`` holds them and the malformed records with the reason.
+    """
+    return stored_outcomes(f, path).select(
+        F.lit(fd.OUTPUT_TOPIC).alias("topic"), "key", "value", F.col("partition_no").alias("source_partition"),
+        F.col("log_offset").alias("source_offset"))
+
+
+class EventFeeds(Feeds):
+    """The three feeds from one table of records with a ``feed`` column."""
+
+    def __init__(self, spark: SparkSession, rows: DataFrame, mask_strategy: str = "auto"):
+        super().__init__(spark, "", mask_strategy)
+        self._rows = rows
+
+    def scanned(self, feed: str) -> DataFrame:
+        return self._get(("scan", feed), lambda: fd.scan(self._rows.filter(F.col("feed") == feed)))

@@ -14,10 +14,6 @@ from pyspark.sql import functions as F
 
 from hushwire.sources.feeds import CONSOLE, read_table
 
-TOPIC_MESSAGES = "messages"
-TOPIC_BLOCKS = "blocked_users"
-TOPIC_WORDS = "censored_words"
-
 
 def read_console_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, CONSOLE).select("line_id", "file", "line")

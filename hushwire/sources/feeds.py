@@ -19,10 +19,15 @@ MESSAGES = "chat_messages"
 BLOCKS = "block_events"
 WORDS = "word_events"
 FEEDS = (MESSAGES, BLOCKS, WORDS)
+#: Broker topic that carries each feed, and the one for delivered messages.
+TOPICS = {MESSAGES: "messages", BLOCKS: "blocked_users", WORDS: "censored_words"}
+OUTPUT_TOPIC = "filtered_messages"
 CONSOLE = "console_lines"
+ARRIVALS = "arrivals"
 
 FEED_COLUMNS = ["seq", "partition_no", "log_offset", "ts", "key", "value"]
 FEED_SCHEMA = "seq BIGINT, partition_no INT, log_offset BIGINT, ts TIMESTAMP, key STRING, value BINARY"
+ARRIVAL_SCHEMA = "seq BIGINT, arrived_at TIMESTAMP"
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -93,11 +98,11 @@ def duplicate_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return out
 
 
-def _running_max(recs: DataFrame, cols: list[str], chunk: int, inclusive: bool) -> DataFrame:
+def _running_max(recs: DataFrame, cols: list[str], chunk: int) -> DataFrame:
     """Running maxima of ``cols`` over offset order within each log partition.
 
     Adds ``max_<col>`` for each column: the largest value among records with a
-    smaller offset (or smaller-or-equal with ``inclusive``).  A log has only a
+    smaller offset.  A log has only a
     handful of partitions, so this is a two-level prefix scan rather than one
     window per partition: offsets are cut into chunks of ``chunk`` offsets,
     each chunk gets its own running maximum (a bounded window) and the maxima
@@ -107,9 +112,8 @@ def _running_max(recs: DataFrame, cols: list[str], chunk: int, inclusive: bool)
     summary = recs.groupBy("partition_no", "_chunk").agg(*[F.max(c).alias("_c_" + c) for c in cols])
     before = Window.partitionBy("partition_no").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     prior = summary.select("partition_no", "_chunk", *[F.max("_c_" + c).over(before).alias("_p_" + c) for c in cols])
-    upto = 0 if inclusive else -1
     within = (Window.partitionBy("partition_no", "_chunk").orderBy("log_offset")
-              .rowsBetween(Window.unboundedPreceding, upto))
+              .rowsBetween(Window.unboundedPreceding, -1))
     out = recs
     for c in cols:
         out = out.withColumn("_w_" + c, F.max(c).over(within))
@@ -119,18 +123,10 @@ def _running_max(recs: DataFrame, cols: list[str], chunk: int, inclusive: bool)
     return out.drop("_chunk", *["_w_" + c for c in cols], *["_p_" + c for c in cols])
 
 
-def arrivals(raw: DataFrame, chunk: int = 1 << 16) -> DataFrame:
-    """Estimated arrival of each event: seq and ``arrival_us``.
-
-    Records of a log partition arrive in offset order, and an on-time record
-    arrives within a second of its ts, so a record's arrival is taken as the
-    largest ts of its partition up to and including it.  An event arrives with
-    its first record.
-    """
-    recs = raw.dropDuplicates(["partition_no", "log_offset"]).select(
-        "seq", "partition_no", "log_offset", F.unix_micros("ts").alias("t"))
-    marked = _running_max(recs, ["t"], chunk, inclusive=True)
-    return marked.groupBy("seq").agg(F.min("max_t").alias("arrival_us"))
+def with_arrival(rows: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Events with ``arrival_us``: when the first of their ``receipts`` (seq, arrived_at) came; without one, their ts."""
+    first = receipts.groupBy("seq").agg(F.min(F.unix_micros("arrived_at")).alias("arrival_us"))
+    return rows.join(first, "seq", "left").withColumn("arrival_us", F.coalesce("arrival_us", F.unix_micros("ts")))
 
 
 def late_arrivals(spark: SparkSession, base_dir: str, chunk: int = 1 << 16) -> DataFrame:
@@ -143,7 +139,7 @@ def late_arrivals(spark: SparkSession, base_dir: str, chunk: int = 1 << 16) -> D
     out = None
     for feed in FEEDS:
         recs = read_feed(spark, base_dir, feed).dropDuplicates(["partition_no", "log_offset"])
-        marked = _running_max(recs.withColumn("t", F.unix_micros("ts")), ["seq", "t"], chunk, inclusive=False)
+        marked = _running_max(recs.withColumn("t", F.unix_micros("ts")), ["seq", "t"], chunk)
         late = marked.filter(F.col("max_seq") > F.col("seq")).select(
             F.lit(feed).alias("feed"), "partition_no", "log_offset", "seq", "ts",
             (F.col("max_t") - F.col("t")).alias("lag_us"),
