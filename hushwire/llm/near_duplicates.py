@@ -210,7 +210,11 @@ def _tile_links(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 
 
 def links(rows: DataFrame, docs: DataFrame, text: str = "text") -> DataFrame:
-    """Confirmed links ``a, b`` between nodes of a stored ``signed`` table that join all similar ones."""
+    """Pairs ``a, b`` of nodes of a stored ``signed`` table that connect the same nodes as all links do.
+
+    Links to hubs are given by the component that they form, so that joining
+    the components that the tiles connect takes few rounds.
+    """
     dealt = rows.where("node is not null").select("node", F.explode("bands").alias("bucket")).repartition("bucket")
     # a bucket's hubs: its smallest and largest node, and the smallest in another order
     hubs = dealt.groupBy("bucket").agg(F.min("node").alias("x"), F.max("node").alias("y"), F.min(
@@ -243,7 +247,8 @@ def links(rows: DataFrame, docs: DataFrame, text: str = "text") -> DataFrame:
         "other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
     tiles = dealt.join(known, "node").groupBy("bucket", F.least("own", "other"), F.greatest("own", "other")).agg(
         F.collect_list(F.struct("node", "root", "signature", "text")).alias("members")).select("members")
-    return starred.unionByName(map_batches(tiles, _tile_links, "a long, b long"))
+    return root.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(
+        map_batches(tiles, _tile_links, "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
