@@ -86,30 +86,23 @@ def normalize(value: str | None) -> str | None:
     return s.lower() if s else None
 
 
-def _ascii_eq(a: str, b: str) -> bool:
-    if a == b:
-        return True
-    return a.isascii() and b.isascii() and a.isalpha() and b.isalpha() and a.lower() == b.lower()
-
-
 def mask_one(text: str, term: str) -> tuple[str, int]:
-    n, i, out, hits = len(term), 0, [], 0
+    low, key = text.translate(_ASCII_LOWER), term.translate(_ASCII_LOWER)
 
     def boundary(p: int) -> bool:
         left = p > 0 and is_word(text[p - 1])
         right = p < len(text) and is_word(text[p])
         return left != right
 
-    while i < len(text):
-        if (i + n <= len(text) and all(_ascii_eq(text[i + k], term[k]) for k in range(n))
-                and boundary(i) and boundary(i + n)):
-            out.append("***")
-            i += n
-            hits += 1
+    out, hits, done, i = [], 0, 0, low.find(key)
+    while i >= 0:
+        end = i + len(key)
+        if boundary(i) and boundary(end):
+            out += [text[done:i], "***"]
+            done, hits, i = end, hits + 1, low.find(key, end)
         else:
-            out.append(text[i])
-            i += 1
-    return "".join(out), hits
+            i = low.find(key, i + 1)
+    return "".join(out) + text[done:], hits
 
 
 def mask(text: str | None, terms: list[str]) -> str | None:
