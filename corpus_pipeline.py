@@ -13,6 +13,8 @@ from hushwire.llm import contamination, language, near_duplicates, packing, repe
 from hushwire.llm.tables import documents, saved, text_key
 from hushwire.llm.tokens import PieceEncoder, tokenizer_file
 
+PASSAGE = 51  # words in a row that may not occur twice
+
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a recognised language: texts without letters or with no clear language go."""
@@ -33,8 +35,8 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without their long repeated passages; those of which no word is left go."""
-    changed = repeats.without_repeats(docs).select(F.col("text_key").alias("_key"), F.col("kept").alias("_kept"))
+    """Documents without their repeated passages of over 50 words; those of which no word is left go."""
+    changed = repeats.without_repeated_words(docs, PASSAGE).select(F.col("text_key").alias("_key"), F.col("kept").alias("_kept"))
     rows = docs.select(F.struct("*").alias("row"), text_key(F.col("text")).alias("_key")).join(changed, "_key", "left")
     text = F.coalesce("_kept", F.col("row.text"))
     new = {"text": text, "n_chars": F.when(F.col("_kept").isNull(), F.col("row.n_chars")).otherwise(

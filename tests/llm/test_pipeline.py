@@ -34,6 +34,17 @@ def test_decisions_take_effect(spark, tmp_path):
     assert all(df.columns == done["language"].columns for name, df in done.items() if name != "packing")
 
 
+def test_passage_of_51_words(spark, tmp_path):
+    """Over 50 words count as a passage, also where they take few bytes."""
+    words = [w for w in prose(60, 200).split() if len(w) < 7]
+    shared, short = " ".join(words[:51]), " ".join(words[51:101])
+    assert len(shared) < 400 and len(short.split()) == 50
+    write(spark, tmp_path, [(i, f"{prose(i, 150)} {shared} {prose(i + 20, 9)} {short} {prose(i + 40, 9)}") for i in (1, 2)])
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    left = corpus_pipeline.without_repeated_passages(spark, docs, str(tmp_path)).collect()
+    assert len(left) == 2 and all(shared not in r.text and short in r.text for r in left)
+
+
 def test_empty_table(spark, tmp_path):
     write(spark, tmp_path, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

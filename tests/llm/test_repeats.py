@@ -56,6 +56,40 @@ def test_passages_with_edits_and_periods(spark, tmp_path, monkeypatch, bucket, b
     assert found(spark, docs, tmp_path / "c") == brute(docs)
 
 
+def brute_words(texts, n):
+    often = Counter(tuple(w[i:i + n]) for w in map(str.split, texts) for i in range(len(w) - n + 1))
+    out = {}
+    for text in texts:
+        w = text.split()
+        gone = {j for i in range(len(w) - n + 1) if often[tuple(w[i:i + n])] > 1 for j in range(i, i + n)}
+        if gone:
+            out[text] = [x for j, x in enumerate(w) if j not in gone]
+    return out
+
+
+def test_words_in_a_row(spark):
+    """Invented passages around the limit of words, with other spaces, edits and periods."""
+    rng, texts, passage = random.Random(5), [], prose(1, 400).split()
+    for i in range(60):
+        a, n = rng.randrange(300), rng.choice([49, 50, 51, 52, 90])
+        part = passage[a:a + n]
+        if i % 4 == 0:
+            part[rng.randrange(len(part))] = "edited"
+        texts.append(f"{prose(i + 10, rng.randint(1, 60))} {rng.choice([' ', chr(10)]).join(part)} {prose(i + 90, rng.randint(1, 60))}")
+    texts += ["a b " * 60, "a " * 51, "é " * 52, "", "x" * 900, f"  {' '.join(passage[:60])}\n"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    keys = {r.k: r.text for r in docs.select("text", repeats.text_key(docs.text).alias("k")).collect()}
+    got = {keys[r.text_key]: r.kept.split() for r in repeats.without_repeated_words(docs, 51).collect()}
+    assert got == brute_words(texts, 51)
+
+
+def test_scripts_without_spaces(spark):
+    """Invented strings of characters that are words by themselves."""
+    shared = "".join(chr(0x4e00 + i * 37) for i in range(60))
+    docs = spark.createDataFrame([(1, "一二" + shared + "三"), (2, "四" + shared), (3, shared[:50])], "doc_id long, text string")
+    assert sorted(r.kept for r in repeats.without_repeated_words(docs, 51).collect()) == sorted(["一二三", "四"])
+
+
 def test_cover():
     for n in (3, 32, 57):
         cover = repeats.difference_cover(n)
