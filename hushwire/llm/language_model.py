@@ -2,19 +2,20 @@
 
 The model predicts a token from the two before it: their vectors, each times a
 matrix of its place, add up to a predicted vector, whose product with a token's
-own vector, plus the token's bias, is its score.  It knows the most frequent
-tokens; all others share one token, inside which a word's add-one frequency
-tells them apart, so probabilities add up to 1 over all words.
+own vector, plus the token's bias, is its score.  The vocabulary grows with the
+corpus: each frequent word has its own vector, up to what a task can hold.  Rarer
+words share tokens by hash, inside which add-one frequencies tell them apart, so
+probabilities add up to 1 over all words.
 
 Training uses noise-contrastive estimation, which needs no sum over the
 vocabulary: the model learns to tell the next token from tokens drawn by
-frequency.  Every task trains on its own documents, and the tasks' parameters
-are averaged after each round; the rounds together see each document once.
+frequency.  Every task trains on its own documents, and the changes of each
+vector are averaged over the tasks that saw its token; the rounds together see
+each document once.
 
-For scoring, the score of a token is a sum of one term for each place, so matrix
-products over the vocabulary give all terms, and one more product gives the
-normalising sums of all pairs of earlier tokens.  A text then costs three
-lookups per token.
+For scoring, tokens are dealt into classes of similar frequency, which have
+vectors too.  A token's probability is that of its class times its own within the
+class, so it takes sums over the classes and over one class only.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -31,90 +33,177 @@ from pyspark.sql import functions as F
 
 from hushwire.llm.tables import documents, map_batches, saved
 
-VOCABULARY = 1024  # tokens that the model knows, the one for all others included
 SIZE = 32  # of a token's vector
-HEAD = 300_000  # most frequent words that every task holds; the counts of all others are joined
+HEAD = 300_000  # most frequent words, which every task holds with their vectors; the counts of all others are joined
+SPREAD = 1 << 14  # tokens at most that all other words share, by hash
 ROUNDS = 2
 BATCH = 4096
 NOISE, SHARED = 10, 64  # noise tokens for each token; drawn tokens that stand for them in a batch
-RATE = 0.05
+RATE, FIRST = 0.1, 1.0  # of a step; sum of squares that it starts from
+CELLS = 1 << 18  # scores computed at a time
 COUNTER = 500_000  # distinct words counted at a time
 
 END = b""  # no word is empty
-OTHER = 0  # the model's token for all words it doesn't know
 
 
 def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").lower().split()
 
 
-@dataclass
 class Model:
-    vectors: np.ndarray  # VOCABULARY x SIZE
-    places: np.ndarray  # 2 x SIZE x SIZE
-    bias: np.ndarray  # VOCABULARY
+    """All parameters in one table: a row for each token, each class, and each row of the places' matrices.
 
-    @staticmethod
-    def start(frequency: np.ndarray) -> Model:
-        """Frequencies as biases, and small random vectors."""
-        rng = np.random.default_rng(1)
-        return Model(rng.normal(0, 0.1, (len(frequency), SIZE)).astype(np.float32),
-                     np.stack([np.eye(SIZE, dtype=np.float32)] * 2) * np.float32(0.5), np.log(frequency).astype(np.float32))
+    The last column is the bias.  Tokens are numbered by falling frequency, so a
+    class is a range of them.
+    """
 
-    def flat(self) -> np.ndarray:
-        return np.concatenate([self.vectors.ravel(), self.places.ravel(), self.bias])
+    def __init__(self, rows: np.ndarray, starts: np.ndarray):
+        self.rows, self.starts = rows, starts  # the first token of each class, and the end
+        self.size = starts[-1]
+        self.places = rows[-2 * SIZE:, :SIZE].reshape(2, SIZE, SIZE)
 
     @staticmethod
-    def of(flat: np.ndarray) -> Model:
-        n = (len(flat) - 2 * SIZE * SIZE) // (SIZE + 1)
-        vectors, places, bias = np.split(flat.astype(np.float32), [n * SIZE, n * SIZE + 2 * SIZE * SIZE])
-        return Model(vectors.reshape(n, SIZE), places.reshape(2, SIZE, SIZE), bias)
-
-    def tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Terms of each next token for each earlier one, by place, and the log of the sums over all next tokens."""
-        first, second = (self.vectors @ m @ self.vectors.T for m in self.places)
-        first = first + self.bias
-        a, b = first.max(1, keepdims=True), second.max(1, keepdims=True)
-        return first, second, np.log(np.exp(first - a) @ np.exp(second - b).T) + a + b.T
+    def start(frequency: np.ndarray) -> Model:
+        """Frequencies as biases, and small random vectors."""
+        starts = class_starts(frequency)
+        each = np.concatenate([frequency, np.add.reduceat(frequency, starts[:-1])])
+        rows = np.random.default_rng(1).normal(0, 0.1, (len(each) + 2 * SIZE, SIZE + 1)).astype(np.float32)
+        rows[:len(each), SIZE] = np.log(each)
+        rows[len(each):] = np.eye(SIZE, SIZE + 1)[np.arange(2 * SIZE) % SIZE] * 0.5
+        return Model(rows, starts)
+
+    def guess(self, one: np.ndarray, two: np.ndarray) -> np.ndarray:
+        """Predicted vectors, and a 1 that the bias is multiplied with."""
+        out = np.ones((len(one), SIZE + 1), np.float32)
+        first, second = (self.rows.take(x, 0)[:, :SIZE] for x in (one, two))
+        out[:, :SIZE] = first @ self.places[0] + second @ self.places[1]
+        return out
+
+    def log_probability(self, token: np.ndarray, one: np.ndarray, two: np.ndarray) -> np.ndarray:
+        """Natural logarithm of the probability of each token's class, plus that of the token within it."""
+        guess, kind = self.guess(one, two), np.searchsorted(self.starts, token, "right") - 1
+        out = np.empty(len(token), np.float64)
+        classes = self.rows[self.size:self.size + len(self.starts) - 1]
+        step = max(1, CELLS // len(classes))
+        for i in range(0, len(token), step):
+            out[i:i + step] = _log_share(guess[i:i + step], classes, kind[i:i + step])
+        order = np.argsort(kind, kind="stable")
+        ends = np.searchsorted(kind[order], np.arange(len(self.starts)))
+        for c in np.flatnonzero(np.diff(ends)).tolist():
+            first, last = self.starts[c], self.starts[c + 1]
+            step = max(1, CELLS // (last - first)) if last - first > 1 else 0  # a class of one token is that token
+            for i in range(ends[c], ends[c + 1], step) if step else ():
+                at = order[i:min(i + step, ends[c + 1])]
+                out[at] += _log_share(guess[at], self.rows[first:last], token[at] - first)
+        return out
+
+
+def class_starts(frequency: np.ndarray) -> np.ndarray:
+    """Ranges of tokens with equal sums of the frequencies' square roots.
+
+    With as many classes as all the roots add up to, a token takes the fewest
+    terms on average: those of all classes, and of all tokens in its own.
+    """
+    roots = np.cumsum(np.sqrt(frequency))
+    kind = np.floor((roots - roots[0]) / roots[-1] * np.ceil(roots[-1]))
+    return np.append(np.flatnonzero(np.diff(kind, prepend=-1)), len(frequency))
 
 
-def _summed(at: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
-    """Sums of the rows that belong to the same token."""
-    order = np.argsort(at, kind="stable")
-    at = at[order]
-    starts = np.flatnonzero(np.diff(at, prepend=-1))
-    out = np.zeros((n, rows.shape[1]), np.float32)
-    out[at[starts]] = np.add.reduceat(rows[order], starts)
-    return out
+def _log_share(guess: np.ndarray, rows: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Log of the chosen row's share in the exponentials of all rows' scores."""
+    scores = guess @ rows.T
+    own = scores[np.arange(len(chosen)), chosen]
+    if max(scores.max(), -scores.min()) < 60:  # far from the limits of exp
+        return own - np.log(np.exp(scores, out=scores) @ np.ones(len(rows), np.float32))
+    top = scores.max(1)
+    return own - top - np.log(np.exp(scores - top[:, None]).sum(1))
 
 
 class Trainer:
     """Noise-contrastive estimation with steps scaled by the gradients so far (AdaGrad)."""
 
     def __init__(self, model: Model, frequency: np.ndarray, seed: int):
-        self.model, self.rng, self.frequency = model, np.random.default_rng(seed), frequency
-        self.squares = [np.full_like(p, 1e-2) for p in (model.vectors, model.places, model.bias)]
-        self.log_noise = np.log(NOISE * frequency).astype(np.float32)
+        self.before, self.model, self.rng = model.rows, Model(model.rows.copy(), model.starts), np.random.default_rng(seed)
+        self.squares = np.full_like(model.rows, FIRST)
+        self.seen = np.zeros(len(model.rows), np.float32)
+        self.levels = []  # first row, noise by frequency as running sums, and its logarithm: of tokens and of classes
+        for first, f in ((0, frequency), (model.size, np.add.reduceat(frequency, model.starts[:-1]))):
+            self.levels.append((first, np.cumsum(f) / f.sum(), np.log(NOISE * f).astype(np.float32)))
 
     def step(self, token: np.ndarray, one: np.ndarray, two: np.ndarray) -> None:
-        """Learn ``token`` after ``one`` (just before it) and ``two``."""
-        m, n = self.model, len(token)
-        v1, v2, own = m.vectors[one], m.vectors[two], m.vectors[token]
-        guess = v1 @ m.places[0] + v2 @ m.places[1]
-        noise = self.rng.choice(len(self.frequency), SHARED, p=self.frequency)
-        drawn = m.vectors[noise]
-        true = 1 - 1 / (1 + np.exp(self.log_noise[token] - m.bias[token] - np.einsum("ij,ij->i", guess, own)))
-        false = -NOISE / SHARED / (1 + np.exp(np.clip(self.log_noise[noise] - m.bias[noise] - guess @ drawn.T, -30, 30)))
-        back = true[:, None] * own + false @ drawn
-        size = len(self.frequency)
-        vectors = _summed(token, true[:, None] * guess, size) + _summed(one, back @ m.places[0].T, size)
-        vectors += _summed(two, back @ m.places[1].T, size) + _summed(noise, false.T @ guess, size)
-        bias = np.bincount(token, true, size) + np.bincount(noise, false.sum(0), size)
-        gradients = (vectors, np.stack([v1.T @ back, v2.T @ back]), bias.astype(np.float32))
-        for p, g, s in zip((m.vectors, m.places, m.bias), gradients, self.squares, strict=True):
-            g = g / np.float32(n)
-            s += g * g
-            p += np.float32(RATE) * g / np.sqrt(s)
+        """Learn ``token`` and its class after ``one`` (just before it) and ``two``."""
+        m, rows = self.model, self.model.rows
+        order = np.argsort(token, kind="stable")  # orders classes, too
+        guess, back, at, gradients = m.guess(one, two), 0, [], []
+        for (first, sums, log_noise), aim in zip(
+                self.levels, (token, np.searchsorted(m.starts, token, "right") - 1), strict=True):
+            noise = np.minimum(np.searchsorted(sums, self.rng.random(SHARED), "right"), len(sums) - 1)
+            own, drawn = rows.take(first + aim, 0), rows[first + noise]
+            true = 1 / (1 + np.exp(np.clip(np.einsum("ij,ij->i", guess, own) - log_noise[aim], -30, 30)))
+            false = guess @ drawn.T
+            false -= log_noise[noise]
+            np.exp(np.clip(false, -30, 30, out=false), out=false)
+            false *= np.float32(-NOISE / SHARED) / (1 + false)
+            back = back + true[:, None] * own + false @ drawn
+            at += [first + aim, first + noise]
+            gradients += [true[:, None] * guess, false.T @ guess]
+        back[:, SIZE] = 0
+        for place, before in enumerate((one, two)):
+            passed = np.zeros_like(back)
+            np.matmul(back[:, :SIZE], m.places[place].T, out=passed[:, :SIZE])
+            # most earlier tokens are the next ones of earlier rows, whose changes these join
+            shift = place + 1
+            apart = np.append(np.full(len(token[:shift]), True), before[shift:] != token[:-shift])
+            at += [before[apart], len(rows) - (2 - place) * SIZE + np.arange(SIZE)]
+            gradients += [passed[apart], rows.take(before, 0)[:, :SIZE].T @ back]
+            passed[apart] = 0
+            gradients[0][:-shift] += passed[shift:]
+        for i in (0, 2):  # tokens and classes, which occur many times
+            ordered = at[i][order]
+            starts = np.flatnonzero(np.diff(ordered, prepend=-1))
+            at[i], gradients[i] = ordered[starts], np.add.reduceat(gradients[i].take(order, 0), starts)
+            self.seen[at[i]] += np.diff(starts, append=len(order))
+        at, gradients = np.concatenate(at), np.concatenate(gradients)
+        order = np.argsort(at, kind="stable")
+        at = at[order]
+        starts = np.flatnonzero(np.diff(at, prepend=-1))
+        g, at = np.add.reduceat(gradients.take(order, 0), starts), at[starts]
+        self.seen[at] += 1
+        squares = self.squares.take(at, 0) + g * g
+        self.squares[at] = squares
+        rows[at] += np.float32(RATE) * g / np.sqrt(squares)
+
+    def learned(self) -> Iterator[dict]:
+        """Changes of the rows that took part, with how often they did."""
+        found = np.flatnonzero(self.seen)
+        for i in range(0, len(found), 10_000):
+            at = found[i:i + 10_000]
+            yield _changes(at, self.seen[at], (self.model.rows[at] - self.before[at]) * self.seen[at, None])
+
+
+def _changes(at: np.ndarray, weight: np.ndarray, sums: np.ndarray) -> dict:
+    return {"at": at, "weight": weight, "sums": [x.tobytes() for x in sums]}
+
+
+def _sums(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.float32).reshape(-1, SIZE + 1)
+
+
+def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Sums of the changes of each row, which come sorted by row."""
+    last = None
+    for batch in batches:
+        at, weight = batch["at"].to_numpy(), batch["weight"].to_numpy()
+        sums = _sums(batch["sums"])
+        if last:
+            at, weight, sums = (np.concatenate(x) for x in zip(last, (at, weight, sums), strict=True))
+        if len(at):
+            starts = np.flatnonzero(np.diff(at, prepend=-1))
+            at, weight, sums = at[starts], np.add.reduceat(weight, starts), np.add.reduceat(sums, starts)
+            yield _changes(at[:-1], weight[:-1], sums[:-1])
+            last = at[-1:], weight[-1:], sums[-1:]
+    if last:
+        yield _changes(*last)
 
 
 def contexts(tokens: list[np.ndarray], end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -169,51 +258,65 @@ def frequent(counts: DataFrame) -> list[tuple[bytes, int]]:
 class Scorer:
     """A trained model and the frequencies it stands on."""
     model: Model
-    head: dict[bytes, int]  # frequent words by falling frequency, the model's own first
+    head: dict[bytes, int]  # frequent words by falling frequency
     logs: np.ndarray  # log10(count + 1) of each
+    token: np.ndarray  # the model's token of each, then those that the other words share
+    shares: np.ndarray  # log10 of the sum of count + 1 over the words of each shared token, and one unknown word
     tokens: int
     distinct: int
-    rare_tokens: int  # of the words that the model doesn't know
-    rare_distinct: int
+
+    def places(self, words: list[bytes]) -> np.ndarray:
+        """Place of each word in ``token``."""
+        find, n, shared = self.head.get, len(self.head), len(self.shares)
+        return np.array([p if (p := find(w)) is not None else n + crc32(w) % shared for w in words], np.int64)
 
 
 def train(docs: DataFrame, counts: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Scorer:
     """Learn from all documents given; ``counts`` is their stored ``word_counts``."""
-    total = counts.agg(F.count(F.lit(1)).alias("v"), F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first()
     top = frequent(counts)
-    known, number = top[:VOCABULARY - 1], {w: i for i, (w, _) in enumerate(top)}
-    rare = total["n"] - sum(n for _, n in known)
-    frequency = np.array([rare, *[n for _, n in known]], np.float64) + 1
-    frequency /= frequency.sum()
-    model, classes = Model.start(frequency), {w: i + 1 for i, (w, _) in enumerate(known)}
-
-    def rounds(k: int, flat: np.ndarray):
+    shared = min(SPREAD, max(1, counts.count() - sum(count > 0 for _, count in top)))  # no more than words to share them
+    n, words = np.zeros(shared), np.zeros(shared)
+    for r in counts.groupBy(F.pmod(F.crc32("word"), F.lit(shared)).alias("k")).agg(
+            F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).collect():
+        n[r["k"]], words[r["k"]] = r["n"], r["words"]
+    total, distinct = int(n.sum()), int(words.sum())
+    for w, count in top:
+        n[crc32(w) % shared] -= count
+        words[crc32(w) % shared] -= count > 0
+    known = np.array([count for _, count in top], np.float64)
+    frequency = np.concatenate([known + 1, n + words + 1])
+    order = np.argsort(-frequency, kind="stable")
+    token = np.empty(len(order), np.int64)
+    token[order] = np.arange(len(order))
+    frequency = frequency[order] / frequency.sum()
+    model = Model.start(frequency)
+    scorer = Scorer(model, {w: i for i, (w, _) in enumerate(top)}, np.log10(known + 1), token, np.log10(n + words + 1),
+                    total, distinct)
+
+    def rounds(k: int, s: Scorer):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-            trainer = Trainer(Model.of(flat), frequency, TaskContext.get().partitionId() * ROUNDS + k)
-            seen = 0
+            trainer, end = None, s.token[s.head[END]]
             for batch in batches:
+                trainer = trainer or Trainer(s.model, frequency, TaskContext.get().partitionId() * ROUNDS + k)
                 for at in range(0, batch.num_rows, 500):
-                    tokens = [np.array([*[classes.get(w, OTHER) for w in words_of(t.as_py())], classes[END]], np.int64)
-                              for t in batch["text"][at:at + 500]]
-                    token, one, two = contexts(tokens, classes[END])
-                    seen += len(token)
+                    tokens = [s.token[s.places([*words_of(t.as_py()), END])] for t in batch["text"][at:at + 500]]
+                    token, one, two = contexts(tokens, end)
                     for i in range(0, len(token), BATCH):
                         trainer.step(token[i:i + BATCH], one[i:i + BATCH], two[i:i + BATCH])
-            if seen:
-                yield {"weight": [float(seen)], "values": [trainer.model.flat().astype(np.float64)]}
+            if trainer:
+                yield from trainer.learned()
         return run
 
-    for k in range(ROUNDS if total["n"] else 0):
+    schema = "at long, weight float, sums binary"
+    for k in range(ROUNDS if total else 0):
         share = docs.where(F.pmod(F.xxhash64(doc_id, text), F.lit(ROUNDS)) == k).select(F.col(text).alias("text"))
-        each = map_batches(share, rounds(k, model.flat()), "weight double, values array<double>")
-        mean = each.select("weight", F.posexplode("values")).groupBy("pos").agg(
-            (F.sum(F.col("col") * F.col("weight")) / F.sum("weight")).alias("value")).collect()  # one row per parameter
-        if mean:
-            flat = np.zeros(len(mean))
-            flat[[r["pos"] for r in mean]] = [r["value"] for r in mean]
-            model = Model.of(flat)
-    return Scorer(model, number, np.log10(np.array([n for _, n in top], np.float64) + 1), total["n"], total["v"],
-                  rare, total["v"] - sum(n > 0 for _, n in known))
+        each = map_batches(share, rounds(k, scorer), schema).repartition("at").sortWithinPartitions("at")
+        mean = map_batches(each, _added, schema).toArrow()
+        if mean.num_rows:
+            rows = scorer.model.rows.copy()
+            rows[mean["at"].to_numpy()] += _sums(mean["sums"]) / mean["weight"].to_numpy()[:, None]
+            scorer.model = Model(rows, model.starts)
+    return scorer
 
 
 def score(docs: DataFrame, scorer: Scorer, counts: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -223,31 +326,27 @@ def score(docs: DataFrame, scorer: Scorer, counts: DataFrame, doc_id: str = "doc
     ``base_score`` that of add-one word frequencies.  A null text counts as
     empty: only its end is scored.
     """
-    s, end = scorer, scorer.head[END] + 1
+    s, end = scorer, scorer.token[scorer.head[END]]
     base_norm = np.log10(s.tokens + s.distinct + 1)
-    rare_norm = np.log10(s.rare_tokens + s.rare_distinct + 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        first, second, norm = s.model.tables()
         part, row = TaskContext.get().partitionId() << 32, 0
-        seen = np.concatenate([s.logs > 0, [False]])  # the last place stands for words outside the head
-        logs = np.concatenate([s.logs, [0.0]])
+        head, none = len(s.head), np.zeros(len(s.shares))
+        logs, shares = np.concatenate([s.logs, none]), np.concatenate([np.zeros(head), s.shares])
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 ids, texts = batch["id"][at:at + 500].to_pylist(), batch["text"][at:at + 500].to_pylist()
                 words = [[*words_of(t), END] for t in texts]
-                places = [np.array([s.head.get(w, -1) for w in x], np.int64) for x in words]
-                token, one, two = contexts([np.where((p >= 0) & (p < VOCABULARY - 1), p + 1, OTHER) for p in places], end)
+                places = [s.places(x) for x in words]
                 place = np.concatenate(places)
-                by_model = (first[one, token] + second[two, token] - norm[one, two]).astype(np.float64) / np.log(10)
-                by_model += np.where(token == OTHER, logs[place] - rare_norm, 0)
+                by_model = s.model.log_probability(*contexts([s.token[p] for p in places], end)) / np.log(10) - shares[place]
                 starts = np.cumsum([0, *map(len, places[:-1])])
                 n = [len(p) for p in places]
                 yield {"row": np.arange(part + row, part + row + len(n)), "doc_id": ids, "n_tokens": n,
-                       "n_known": np.add.reduceat(seen[place].astype(np.int64), starts),
+                       "n_known": np.add.reduceat((logs[place] > 0).astype(np.int64), starts),
                        "base_score": np.add.reduceat(logs[place], starts) - np.array(n) * base_norm,
                        "score": np.add.reduceat(by_model, starts),
-                       "others": [[x[i] for i in np.flatnonzero(p < 0).tolist()] for x, p in zip(words, places, strict=True)]}
+                       "others": [[x[i] for i in np.flatnonzero(p >= head).tolist()] for x, p in zip(words, places, strict=True)]}
                 row += len(n)
 
     scored = saved(map_batches(

@@ -46,6 +46,19 @@ def test_odd_documents(spark, odd_docs, no_docs, tmp_path):
 def test_probabilities_add_up_to_one(odd_docs):
     counts = saved(lm.word_counts(odd_docs), "test-counts")
     s = lm.train(odd_docs, counts)
-    first, second, norm = s.model.tables()
-    p = np.exp(first[3] + second[5] - norm[3, 5])
+    every = np.arange(s.model.size)
+    p = np.exp(s.model.log_probability(every, np.full_like(every, 3), np.full_like(every, 5)))
     assert p.sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_learns_contexts_of_all_words(spark):
+    """Invented pairs of 3,000 equally frequent words: the model expects the second one after the first."""
+    rng = np.random.default_rng(3)
+    pairs = [" ".join(f"a{i} b{i}" for i in rng.permutation(1500)) for _ in range(80)]
+    docs = spark.createDataFrame(list(enumerate(pairs)), "doc_id long, text string").coalesce(1)
+    counts = saved(lm.word_counts(docs), "test-counts")
+    s = lm.train(docs, counts)
+    first, second = (s.token[s.places([f"{x}{i}".encode() for i in range(1500)])] for x in "ab")
+    right = s.model.log_probability(second, first, np.roll(second, 1))
+    wrong = s.model.log_probability(np.roll(second, 7), first, np.roll(second, 1))
+    assert len({*first, *second}) == 3000 and (right > wrong).mean() > 0.6
