@@ -29,12 +29,10 @@ from hushwire.llm.tables import documents, map_batches, saved
 SEGMENT = 2_000_000  # words after which a segment is closed
 TOP = 20
 QUERIES = 1_000  # queries of a block
+SLOTS = 256  # copies of a block, for as many tasks
 RANGES = 512  # ranges of documents halved at once
 STEP = 4096  # stored impacts are rounded up to multiples of it; they are below a million
 
-#: The words that ``words_of`` finds.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]++"
-
 INDEX = ("segment long, doc_ids array<long>, norms array<long>, words array<binary>, holding array<int>, "
          "counts binary, masks array<binary>, largest array<binary>")
 
@@ -42,6 +40,17 @@ _BITS = np.array([[bin(mask & ((1 << q) - 1)).count("1") for q in range(4)] for
 _FILLED = np.array([bin(mask).count("1") for mask in range(16)], np.int64)
 
 
+def sizes(docs: DataFrame, text: str = "text") -> tuple[int, int]:
+    """Number of documents with a word, and of all their words."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in batches:
+            lengths = [len(words_of(t.as_py())) for t in batch["text"]]
+            yield {"documents": [len(lengths) - lengths.count(0)], "words": [sum(lengths)]}
+
+    counts = map_batches(docs.select(F.col(text).alias("text")), run, "documents long, words long")
+    return tuple(x or 0 for x in counts.agg(F.sum("documents"), F.sum("words")).first())
+
+
 def impact(times: np.ndarray, norm: np.ndarray) -> np.ndarray:
     """What ``times`` occurrences of a term count in a document."""
     return 1_000_000_000 * times // (1000 * times + 12 * norm)
@@ -192,9 +201,15 @@ FOUND = "query long, doc_id long, score long"
 
 
 def search(index: DataFrame, queries: DataFrame, blocks: int, top: int) -> DataFrame:
-    """The ``top`` documents of every segment for each query (query, block, words, weights)."""
-    asked = queries.groupBy("block").agg(F.collect_list(F.struct("query", "words", "weights")).alias("queries"))
-    segments = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).join(asked, "block")
+    """The ``top`` documents of every segment for each query (query, block, words, weights).
+
+    Blocks of queries are stored first, so that Spark knows their size: it
+    broadcasts them if they are small, and else deals segments to ``SLOTS`` copies.
+    """
+    asked = saved(queries.groupBy("block").agg(F.collect_list(F.struct("query", "words", "weights")).alias("queries")), "query-blocks")
+    copies = asked.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(SLOTS - 1))))
+    segments = index.withColumns({"block": F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))), "slot": F.pmod(
+        F.hash("segment"), F.lit(SLOTS))}).join(copies, ["block", "slot"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
@@ -212,7 +227,7 @@ def search(index: DataFrame, queries: DataFrame, blocks: int, top: int) -> DataF
                         out["score"] += scores.tolist()
                 yield out
 
-    return map_batches(segments.drop("segment", "holding", "block"), run, FOUND)
+    return map_batches(segments.drop("segment", "holding", "block", "slot"), run, FOUND)
 
 
 def weighted(index: DataFrame, queries: DataFrame, count: int) -> DataFrame:
@@ -238,8 +253,7 @@ def ranked(docs: DataFrame, queries: DataFrame, top: int = TOP, query_id: str =
     and repeated queries count as rows of their own.  Null texts and those
     without words find nothing and are not found.
     """
-    n = F.size(F.regexp_extract_all(F.col(text), F.lit(WORD), F.lit(0)))
-    count, total = docs.select(n.alias("n")).where("n > 0").agg(F.count(F.lit(1)), F.sum("n")).first()
+    count, total = sizes(docs, text)
     asked = saved(queries.select(F.monotonically_increasing_id().alias("query"), F.col(query_id).alias("item_id"),
                                  F.col(query_text).alias("text")), "queries")
     if not count:
