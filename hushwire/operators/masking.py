@@ -17,8 +17,9 @@ each text only folds over its *candidate* terms:
 
 Two exact plans pick the candidates:
 
-* ``broadcast``: the dictionary, sorted, travels with the plan as a scalar
-  subquery and each row filters it; no shuffle.  Used while the dictionary
+* ``broadcast``: the dictionary travels with the plan as a scalar subquery, laid
+  out as a hash table by first word, in which each row looks up its tokens; no
+  shuffle, and no cost per row that grows with the dictionary.  Used while it
   holds at most ``max_broadcast_terms`` terms (checked while planning).
 * ``shuffle``: tokens are exploded and equi-joined to the terms' first runs,
   the candidates are grouped per message and joined back.  Used beyond the
@@ -51,7 +52,8 @@ def term_table(terms: DataFrame, scope: str | None = None, unicode_case: bool =
 _TERM_FIELDS = ["word", "since", "scope", "first", "pattern"]
 
 
-def _fold(text: Column, cands: Column) -> Column:
+def fold(text: Column, cands: Column) -> Column:
+    """Mask ``text`` with one term after another."""
     def step(acc, d):
         skip = d["first"].isNull() & ~F.contains(acc, d["word"])
         return F.when(skip, acc).otherwise(F.regexp_replace(acc, d["pattern"], F.lit(MASK)))
@@ -80,24 +82,32 @@ def _tokens(text: Column, unicode_case: bool) -> Column:
     return F.array_distinct(F.transform(runs, fold_case)) if unicode_case else runs
 
 
-def _candidates(tokens: Column, keep: Callable[[Column], Column], dictionary: Column,
-                wordless: Column, firsts: Column) -> Column:
-    """Sorted candidate terms of one row.
+def _hash_table(worded: DataFrame, slots: int, entry: list[str]) -> Column:
+    """Terms in an array of ``slots`` lists, each term in the list that the hash of its first word names."""
+    filled = worded.groupBy(_slot(F.col("first"), slots).alias("id")).agg(F.collect_list(F.struct(*entry)).alias("terms"))
+    lists = worded.sparkSession.range(slots).join(filled, "id", "left").select("id", F.coalesce(
+        "terms", F.array().cast(filled.schema["terms"].dataType)).alias("terms"))
+    return lists.agg(F.transform(F.sort_array(F.collect_list(F.struct("id", F.struct("terms").alias("s")))),
+                                 lambda x: x["s"]["terms"])).scalar()
 
-    The row's tokens are computed once, intersected with the terms' first
-    runs (a hash intersection), and only the few hits are looked up in the
-    dictionary; terms without word characters are always candidates.
-    """
-    hits = F.array_intersect(tokens, firsts)
-    by_token = F.flatten(F.transform(hits, lambda h: F.filter(dictionary, lambda d: d["first"] == h)))
+
+def _slot(word: Column, slots: int) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(slots))
+
+
+def _candidates(tokens: Column, keep: Callable[[Column], Column], table: Column, slots: int, wordless: Column) -> Column:
+    """Sorted candidate terms of one row: those found by its tokens, and all without word characters."""
+    by_token = F.flatten(F.transform(tokens, lambda t: F.filter(
+        F.get(table, _slot(t, slots).cast("int")), lambda d: d["first"] == t)))
     return F.array_sort(F.filter(F.concat(by_token, wordless), keep))
 
 
-def choose_strategy(terms: DataFrame, strategy: str, max_broadcast_terms: int) -> str:
-    if strategy in ("broadcast", "shuffle"):
-        return strategy
-    n = terms.count()
-    return "broadcast" if n <= max_broadcast_terms else "shuffle"
+def slots_for(terms: DataFrame, strategy: str, max_broadcast_terms: int) -> int:
+    """Lists of the hash table (a power of two, one for each term about), or 0 for the shuffle plan."""
+    n = 0 if strategy == "shuffle" else terms.count()
+    if strategy == "shuffle" or (strategy == "auto" and n > max_broadcast_terms):
+        return 0
+    return 1 << n.bit_length()
 
 
 def mask_texts(df: DataFrame, terms: DataFrame, text: str = "text", seq: str | None = "seq",
@@ -123,8 +133,6 @@ def mask_texts(df: DataFrame, terms: DataFrame, text: str = "text", seq: str | N
     are counted in their turn without being replaced.
     """
     out = out or text
-    tab = term_table(terms, scope, unicode_case, fields)
-    plan = choose_strategy(tab, strategy, max_broadcast_terms)
 
     def in_force(d: Column) -> Column:
         cond = d["since"].isNull() | (d["since"] <= F.col(seq)) if seq else F.lit(True)
@@ -135,24 +143,34 @@ def mask_texts(df: DataFrame, terms: DataFrame, text: str = "text", seq: str | N
     def keep(d: Column) -> Column:
         return in_force(d) | watch(d) if watch else in_force(d)
 
-    entry = [*_TERM_FIELDS, *fields]
-    if plan == "broadcast":
-        worded = tab.filter(F.col("first").isNotNull())
-        dictionary = worded.agg(F.collect_list(F.struct(*entry))).scalar()
-        wordless = tab.filter(F.col("first").isNull()).agg(F.collect_list(F.struct(*entry))).scalar()
-        firsts = worded.agg(F.collect_set("first")).scalar()
-        # Subqueries may not sit inside higher-order functions; bind them to columns first.
-        df = df.withColumn("_dict", dictionary).withColumn("_wordless", wordless).withColumn("_firsts", firsts)
-        cands = _candidates(_tokens(F.col(text), unicode_case), keep, F.col("_dict"), F.col("_wordless"), F.col("_firsts"))
-    else:
-        df, cands = _shuffle_candidates(df, tab, text, keep, entry, unicode_case)
+    df, cands = with_candidates(df, terms, text, keep, strategy, max_broadcast_terms, scope, unicode_case, fields)
     if count_hits:
-        noted = {c: tab.schema[c].dataType.simpleString() for c in ("word", "since", *fields)}
+        noted = {c: terms.schema[c].dataType.simpleString() for c in ("word", "since", *fields)}
         res = _fold_counting(F.col(text), cands, noted, in_force if watch else None)
         df = df.withColumn("_m", res).withColumn(out, F.col("_m.t")).withColumn("hits", F.col("_m.h")).drop("_m")
     else:
-        df = df.withColumn(out, _fold(F.col(text), cands))
-    return df.drop("_cands", "_dict", "_firsts", "_wordless")
+        df = df.withColumn(out, fold(F.col(text), cands))
+    return df.drop(*CANDIDATE_COLUMNS)
+
+
+#: What :func:`with_candidates` adds to the rows for its result.
+CANDIDATE_COLUMNS = ("_cands", "_table", "_wordless")
+
+
+def with_candidates(df: DataFrame, terms: DataFrame, text: str, keep: Callable[[Column], Column], strategy: str = "auto",
+                    max_broadcast_terms: int = MAX_BROADCAST_TERMS, scope: str | None = None, unicode_case: bool = False,
+                    fields: tuple[str, ...] = ()) -> tuple[DataFrame, Column]:
+    """``df`` with helper columns, and the sorted array of each row's candidate terms that pass ``keep``."""
+    tab = term_table(terms, scope, unicode_case, fields)
+    slots = slots_for(tab, strategy, max_broadcast_terms)
+    entry = [*_TERM_FIELDS, *fields]
+    if not slots:
+        return _shuffle_candidates(df, tab, text, keep, entry, unicode_case)
+    table = _hash_table(tab.filter(F.col("first").isNotNull()), slots, entry)
+    wordless = tab.filter(F.col("first").isNull()).agg(F.collect_list(F.struct(*entry))).scalar()
+    # Subqueries may not sit inside higher-order functions; bind them to columns first.
+    df = df.withColumn("_table", table).withColumn("_wordless", wordless)
+    return df, _candidates(_tokens(F.col(text), unicode_case), keep, F.col("_table"), slots, F.col("_wordless"))
 
 
 def _shuffle_candidates(df: DataFrame, tab: DataFrame, text: str, keep: Callable[[Column], Column],
@@ -193,16 +211,27 @@ def dictionary_asof(messages: DataFrame, terms: DataFrame,
 
     While the dictionary holds at most ``max_broadcast_terms`` terms (counted
     while planning), its sorted since values travel with the plan as a scalar
-    subquery and each row counts those <= its seq.  Beyond that, the growth
+    subquery and each row finds its place among them by halving.  Beyond that, the growth
     timeline (running term count per distinct since) is as-of joined to the
     messages by sampled seq ranges.
     """
-    if terms.count() <= max_broadcast_terms:
+    n = terms.count()
+    if n <= max_broadcast_terms:
         sinces = terms.agg(F.array_sort(F.collect_list("since"))).scalar()
-        in_force = F.filter(F.col("_sinces"), lambda s: s <= F.col("seq"))
-        return (messages.select("seq").withColumn("_sinces", sinces)
-                .select("seq", F.size(in_force).cast("bigint").alias("terms_in_force"),
-                        F.array_max(in_force).alias("version")))
+        # halving steps: the terms before ``low`` are in force, those from ``high`` on are not
+        start = F.struct(F.lit(0).alias("low"), F.lit(n).alias("high"))
+
+        def halve(s: Column, _: Column) -> Column:
+            middle = F.floor((s["low"] + s["high"]) / 2).cast("int")
+            known = F.get(F.col("_sinces"), middle) <= F.col("seq")
+            open_range = s["low"] < s["high"]
+            return F.struct(F.when(open_range & known, middle + 1).otherwise(s["low"]).alias("low"),
+                            F.when(open_range & ~known, middle).otherwise(s["high"]).alias("high"))
+
+        steps = F.sequence(F.lit(1), F.lit(max(1, n.bit_length())))
+        found = messages.select("seq").withColumn("_sinces", sinces).withColumn("_n", F.aggregate(steps, start, halve)["low"])
+        return found.select("seq", F.col("_n").cast("bigint").alias("terms_in_force"),
+                            F.get("_sinces", F.col("_n") - 1).alias("version"))
     timeline = dictionary_growth(terms).select("since", "terms_in_force", F.col("since").alias("version"))
     found = asof_last(messages.select("seq"), timeline, "seq", "since", ["terms_in_force", "version"])
     return found.select("seq", F.coalesce("terms_in_force", F.lit(0)).cast("bigint").alias("terms_in_force"),

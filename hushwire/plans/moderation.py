@@ -285,11 +285,7 @@ class ConsoleFeeds(Feeds):
 
 
 class TopicFeeds(Feeds):
-    """The three topics as records of the ``kafka`` source, copies of a record (topic, partition, offset) allowed.
-
-    Records have no ``seq``; their timestamp takes its place, so a rule is in
-    force from its smallest timestamp on.
-    """
+    """The three topics as records of the ``kafka`` source, copies of a record (topic, partition, offset) allowed."""
 
     place = ("partition_no", "log_offset")
 
@@ -299,8 +295,8 @@ class TopicFeeds(Feeds):
 
     def scanned(self, feed: str) -> DataFrame:
         rows = self._topics.filter(F.col("topic") == fd.TOPICS[feed]).dropDuplicates(["partition", "offset"])
-        return self._get(("scan", feed), lambda: kafka.feed(rows).withColumns(
-            {"seq": F.unix_micros("ts"), "value": repair_utf8(F.col("value"))}))
+        return self._get(("scan", feed), lambda: kafka.feed(rows).withColumn(
+            "value", repair_utf8(F.col("value"))))
 
 
 def moderate_topics(f: TopicFeeds, path: str) -> DataFrame:

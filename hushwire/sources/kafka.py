@@ -1,8 +1,13 @@
 """Between topics of a Kafka cluster and the feeds.
 
-Read a topic with Spark's ``kafka`` source, for a batch or a stream, and pass
-the rows to :func:`feed`.  Write the rows of :func:`topic_rows` with the
-``kafka`` sink, which delivers each at least once.
+Read the topics with Spark's ``kafka`` source, for a batch or a stream, and pass
+the rows to :func:`feed` (one topic) or :func:`tagged` (all three).  Write the
+rows of :func:`topic_rows` with the ``kafka`` sink, which delivers each at least
+once.
+
+Records have no ``seq`` of their own: their timestamp takes its place, so a rule
+is in force from its smallest timestamp on.  Records can share a timestamp; what
+tells them apart is their topic, partition and offset.
 """
 
 from __future__ import annotations
@@ -10,23 +15,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Records of one partition within a millisecond, and partitions, that ``seq`` tells apart.
-PER_MILLISECOND, PARTITIONS = 4096, 1024
+from hushwire.sources.feeds import TOPICS
 
 
-def feed(topic: DataFrame) -> DataFrame:
-    """Records of the ``kafka`` source with the columns of a feed.
+def feed(topic: DataFrame, *keep: str) -> DataFrame:
+    """Records of the ``kafka`` source with the columns of a feed."""
+    return topic.select(F.unix_micros("timestamp").alias("seq"), F.col("partition").alias("partition_no"),
+                        F.col("offset").alias("log_offset"), F.col("timestamp").alias("ts"),
+                        F.col("key").cast("string").alias("key"), "value", *keep)
 
-    ``seq`` orders records of all topics by timestamp.  Timestamps are in
-    milliseconds, so offset and partition keep records of the same one apart.
-    """
-    seq = ((F.unix_millis("timestamp") * PER_MILLISECOND + F.pmod("offset", F.lit(PER_MILLISECOND))) * PARTITIONS
-           + F.pmod("partition", F.lit(PARTITIONS)))
-    return topic.select(seq.alias("seq"), F.col("partition").alias("partition_no"), F.col("offset").alias("log_offset"),
-                        F.col("timestamp").alias("ts"), F.col("key").cast("string").alias("key"), "value")
+
+def tagged(topics: DataFrame, *keep: str) -> DataFrame:
+    """Records of the three topics with the name of their ``feed``; those of other topics are left out."""
+    names = F.create_map(*[F.lit(x) for name, topic in TOPICS.items() for x in (topic, name)])
+    return feed(topics.withColumn("feed", names[F.col("topic")]).filter("feed is not null"), "feed", *keep)
 
 
 def topic_rows(records: DataFrame) -> DataFrame:
-    """Output records as key and value; ``seq`` goes along as a header, by which consumers can drop repeats."""
-    header = F.struct(F.lit("seq").alias("key"), F.col("seq").cast("string").cast("binary").alias("value"))
-    return records.select("key", "value", F.array(header).alias("headers"))
+    """Output records as key and value; the place of each one's input goes along, by which consumers can drop repeats."""
+    place = F.concat_ws(":", "source_partition", "source_offset").cast("binary")
+    return records.select("key", "value", F.array(F.struct(F.lit("source").alias("key"), place.alias("value"))).alias("headers"))

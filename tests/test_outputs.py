@@ -116,6 +116,7 @@ def test_topic_columns(spark):
         [(b"room", b"x", "t", p, o, at, 0) for p, o in ((0, 7), (0, 8), (1, 7))],
         "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int")
     rows = kafka.feed(topic).collect()
-    assert len({r.seq for r in rows}) == 3 and all(r.seq > 0 and r.key == "room" for r in rows)
-    out = kafka.topic_rows(spark.createDataFrame([(5, "room", "{}")], "seq long, key string, value string")).first()
-    assert (out.key, out.value, out.headers[0].key, bytes(out.headers[0].value)) == ("room", "{}", "seq", b"5")
+    assert {(r.partition_no, r.log_offset, r.seq, r.key) for r in rows} == {(p, o, 1704067200000000, "room") for p, o in ((0, 7), (0, 8), (1, 7))}
+    out = kafka.topic_rows(spark.createDataFrame(
+        [("room", "{}", 0, 7)], "key string, value string, source_partition int, source_offset long")).first()
+    assert (out.key, out.value, out.headers[0].key, bytes(out.headers[0].value)) == ("room", "{}", "source", b"0:7")
