@@ -431,17 +431,15 @@ def stream_moderate(spark: SparkSession, base_dir: str) -> DataFrame:
     return sm.delivered(spark, root)
 
 
-def stream_resume(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Moderation stream over input that arrives in two parts, with a restart from its checkpoint in between."""
-    from hushwire.streaming import moderation as sm
-    root = work_dir(spark, "stream_resume")
-    paths = {feed: f"{root}/input/{feed}" for feed in fd.FEEDS}
-    for part in range(2):
-        for feed, path in paths.items():
-            rows = fd.read_feed(spark, base_dir, feed)
-            rows.filter(F.pmod(F.xxhash64("partition_no", "log_offset"), F.lit(2)) == part).write.mode("append").parquet(path)
-        sm.run(spark, paths, root, flush=part == 1)
-    return sm.delivered(spark, root)
+def moderate_live(spark: SparkSession, records: DataFrame, root: str) -> DataFrame:
+    """Judge records the moment they arrive and correct what late rules change; returns everything published so far.
+
+    ``records`` is a stream (see :mod:`hushwire.streaming.live`), of which this
+    reads what is there now.  A later call with the same ``root`` goes on from there.
+    """
+    from hushwire.streaming import live
+    live.run(spark, records, root)
+    return live.published(spark, root)
 
 
 def stream_message_audit(spark: SparkSession, base_dir: str) -> DataFrame:

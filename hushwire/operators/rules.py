@@ -18,8 +18,8 @@ from hushwire.operators.ordered import ordered_scan
 
 # ---------------------------------------------------------------- words
 
-def judge_words(scanned_words: DataFrame) -> DataFrame:
-    """Word events with ``word`` (normalized) and ``kind`` ('null', 'blank' or null when kept).
+def judge_words(scanned_words: DataFrame, *keep: str) -> DataFrame:
+    """Word events with ``word`` (normalized), ``kind`` ('null', 'blank' or null when kept) and the columns ``keep``.
 
     Normalization strips U+0000..U+0020 at both ends and lower-cases by full
     Unicode rules; inner spacing is kept.
@@ -27,12 +27,12 @@ def judge_words(scanned_words: DataFrame) -> DataFrame:
     stripped = strip_edge_controls(F.col("value"))
     kind = F.when(F.col("value").isNull(), F.lit("null")).when(stripped == "", F.lit("blank"))
     return scanned_words.select("seq", "partition_no", "ts", "key", kind.alias("kind"),
-                                F.lower(stripped).alias("word"))
+                                F.lower(stripped).alias("word"), *keep)
 
 
-def normalize_words(scanned_words: DataFrame) -> DataFrame:
-    """Kept word events: seq, partition_no, ts, key, word."""
-    return judge_words(scanned_words).filter(F.col("kind").isNull()).drop("kind")
+def normalize_words(scanned_words: DataFrame, *keep: str) -> DataFrame:
+    """Kept word events: seq, partition_no, ts, key, word and the columns ``keep``."""
+    return judge_words(scanned_words, *keep).filter(F.col("kind").isNull()).drop("kind")
 
 
 def drop_blank_words(scanned_words: DataFrame) -> DataFrame:

@@ -43,7 +43,7 @@ def late_rule_verdicts(f: mod.Feeds, receipts: DataFrame) -> DataFrame:
         _status("blocked").alias("status_by_arrival"), "text_by_seq", "text_by_arrival")
 
 
-def _known_rules(events: DataFrame, *rule: str) -> DataFrame:
+def known_rules(events: DataFrame, *rule: str) -> DataFrame:
     """Per rule: ``since`` and ``known``, its events (seq, arrival_us) that came before all those of smaller seq.
 
     Repeats of a rule nearly always come after its first event.  They are
@@ -56,7 +56,7 @@ def _known_rules(events: DataFrame, *rule: str) -> DataFrame:
     return ahead.groupBy(*rule).agg(F.min("seq").alias("since"), F.collect_list(F.struct("seq", "arrival_us")).alias("known"))
 
 
-def _known_from(known: Column) -> Column:
+def known_from(known: Column) -> Column:
     """When the moderator first knows a rule that is in force at the row's seq."""
     return F.array_min(F.transform(F.filter(known, lambda k: k["seq"] <= F.col("seq")), lambda k: k["arrival_us"]))
 
@@ -68,14 +68,14 @@ def hold_time_errors(f: mod.Feeds, receipts: DataFrame, hours: tuple[int, ...] =
     became known.  Only texts for which that was too late are masked again.
     """
     ensure_checkpoint_dir(f.spark)
-    edges = _known_rules(fd.with_arrival(f.blocks(), receipts), "blocker", "blocked").withColumnRenamed("known", "edge_known")
-    terms = _known_rules(fd.with_arrival(f.words(), receipts), "word").checkpoint()
+    edges = known_rules(fd.with_arrival(f.blocks(), receipts), "blocker", "blocked").withColumnRenamed("known", "edge_known")
+    terms = known_rules(fd.with_arrival(f.words(), receipts), "word").checkpoint()
     marked = blocking.mark_blocked(fd.with_arrival(f.messages(), receipts), edges, carry=("edge_known",))
     judged = masking.mask_texts(marked.withColumn("to_mask", F.when(~F.col("blocked"), F.col("text"))), terms, text="to_mask",
                                 out="right_text", strategy=f.mask_strategy, count_hits=True, fields=("known",))
     matched = F.filter("hits", lambda h: h["n"] > 0)
-    needed = F.when(F.col("blocked"), _known_from(F.col("edge_known"))).otherwise(
-        F.array_max(F.transform(matched, lambda h: _known_from(h["known"]))))
+    needed = F.when(F.col("blocked"), known_from(F.col("edge_known"))).otherwise(
+        F.array_max(F.transform(matched, lambda h: known_from(h["known"]))))
     stored = judged.select("seq", "arrival_us", "blocked", needed.alias("needed_us"), "text", "right_text").checkpoint()
 
     ends = F.col("arrival_us") + F.col("hold_hours") * F.lit(HOUR_US)
@@ -83,7 +83,7 @@ def hold_time_errors(f: mod.Feeds, receipts: DataFrame, hours: tuple[int, ...] =
         "hold_hours", "seq", "ends_us", "blocked", F.coalesce(F.col("needed_us") > F.col("ends_us"), F.lit(False)).alias("late"),
         "text", "right_text").withColumn("late_text", F.when(F.col("late") & ~F.col("blocked"), F.col("text")))
     again = masking.mask_texts(held, terms, text="late_text", strategy=f.mask_strategy, fields=("known",),
-                               applies=lambda d: _known_from(d["known"]) <= F.col("ends_us"))
+                               applies=lambda d: known_from(d["known"]) <= F.col("ends_us"))
     late, blocked = F.col("late"), F.col("blocked")
     counts = again.groupBy("hold_hours").agg(
         F.count(F.lit(1)).alias("messages"), F.count(F.when(late & blocked, 1)).alias("wrong_status"),
