@@ -77,8 +77,9 @@ def reject_malformed(spark: SparkSession, base_dir: str) -> DataFrame:
 def validate_strict(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Strict load: writes the decoded ``messages`` and ``blocks`` below ``out_dir`` only when nothing is malformed.
 
-    Returns per feed the events, the malformed count and the first malformed
-    seq.  Otherwise it writes nothing and raises
+    Both tables are written beside ``out_dir``, which must not exist yet, and
+    appear there together at the end.  Returns per feed the events, the malformed
+    count and the first malformed seq.  Otherwise it writes nothing and raises
     :class:`~hushwire.operators.records.MalformedRecordError`, which names the
     first malformed record of each feed and carries the same report.  Without
     ``out_dir`` a fresh folder below ``spark.checkpoint.dir`` is used.
@@ -88,9 +89,8 @@ def validate_strict(spark: SparkSession, base_dir: str, out_dir: str | None = No
               .unionByName(records.strict_report(f.judged_blocks(), fd.BLOCKS)))
     report = spark.createDataFrame(counts.collect(), counts.schema)  # one row for each feed
     records.check_strict(report)
-    out_dir = out_dir or work_dir(spark, "validate_strict")
-    f.messages().write.parquet(f"{out_dir}/messages")
-    f.blocks().write.parquet(f"{out_dir}/blocks")
+    from hushwire.sources import sinks
+    sinks.write_together({"messages": f.messages(), "blocks": f.blocks()}, out_dir or work_dir(spark, "validate_strict"))
     return report
 
 
@@ -274,6 +274,16 @@ def moderate_console_files(spark: SparkSession, base_dir: str, out_dir: str | No
     return out.withColumnRenamed("seq", "line_id")
 
 
+def import_text_files(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """Import the folder's text files that no earlier run took; returns the report on all imported files.
+
+    ``root`` keeps the loaded records, the rejected lines and what was imported.
+    """
+    from hushwire.streaming import text_import
+    text_import.run(spark, folder, root)
+    return text_import.report(spark, root)
+
+
 # ------------------------------------------------------------ reports
 
 def daily_moderation_stats(spark: SparkSession, base_dir: str) -> DataFrame:

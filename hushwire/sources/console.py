@@ -19,6 +19,14 @@ def read_console_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, CONSOLE).select("line_id", "file", "line")
 
 
+def split_lines(lines: DataFrame) -> DataFrame:
+    """Lines (file, line) with topic, key and value, or with the ``reason`` for which they can't be split."""
+    return _cleaned(lines).withColumns({
+        "topic": F.substring_index(F.col("file"), "-", 1),
+        "key": F.when(F.col("reason").isNull(), F.expr("substring(_clean, 1, instr(_clean, ':') - 1)")),
+        "value": F.when(F.col("reason").isNull(), F.expr("substring(_clean, instr(_clean, ':') + 1)"))}).drop("_clean")
+
+
 def _cleaned(lines: DataFrame) -> DataFrame:
     clean = F.regexp_replace(F.regexp_replace(F.col("line"), "^\\uFEFF", ""), "\r\\z", "")
     reason = (F.when(clean == "", F.lit("empty"))
@@ -28,10 +36,7 @@ def _cleaned(lines: DataFrame) -> DataFrame:
 
 def load_keyed_lines(lines: DataFrame) -> DataFrame:
     """Accepted lines: line_id, topic, key (before the first ':'), value (the rest)."""
-    c = _cleaned(lines).filter(F.col("reason").isNull())
-    return c.select("line_id", F.substring_index(F.col("file"), "-", 1).alias("topic"),
-                    F.expr("substring(_clean, 1, instr(_clean, ':') - 1)").alias("key"),
-                    F.expr("substring(_clean, instr(_clean, ':') + 1)").alias("value"))
+    return split_lines(lines).filter(F.col("reason").isNull()).select("line_id", "topic", "key", "value")
 
 
 def reject_console_lines(lines: DataFrame) -> DataFrame:

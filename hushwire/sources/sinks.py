@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -31,3 +33,26 @@ def merge_new_rows(df: DataFrame, path: str, key: str = "seq") -> None:
 def append_once(df: DataFrame, path: str, key: str = "seq") -> None:
     """Append each record of ``df`` to the output folder ``path`` at most once (by ``key``)."""
     merge_new_rows(df, path, key)
+
+
+def write_together(tables: dict[str, DataFrame], path: str) -> None:
+    """Write tables below the new folder ``path``, which appears only when all are complete.
+
+    They are written to a folder beside it that then takes its name.  After a
+    failure that folder is removed.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    path = path.rstrip("/")
+    made = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}-unfinished-{uuid4().hex[:12]}")
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = made.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(target):
+        raise FileExistsError(path)
+    try:
+        for name, df in tables.items():
+            df.write.parquet(f"{made}/{name}")
+        if not fs.rename(made, target):
+            raise OSError(f"could not rename {made} to {path}")
+    finally:
+        if fs.exists(made):
+            fs.delete(made, True)
