@@ -9,9 +9,10 @@ probabilities add up to 1 over all words.
 
 Training uses noise-contrastive estimation, which needs no sum over the
 vocabulary: the model learns to tell the next token from tokens drawn by
-frequency.  Every task trains on its own documents, and the changes of each
-vector are averaged over the tasks that saw its token; the rounds together see
-each document once.
+frequency.  A fixed number of trainers take their own documents each, and the
+changes of each vector are averaged over the trainers that saw its token; the
+rounds together see each document once.  So what is shuffled does not grow with
+the number of tasks that read the corpus.
 
 For scoring, tokens are dealt into classes of similar frequency, which have
 vectors too.  A token's probability is that of its class times its own within the
@@ -37,6 +38,7 @@ SIZE = 32  # of a token's vector
 HEAD = 300_000  # most frequent words, which every task holds with their vectors; the counts of all others are joined
 SPREAD = 1 << 14  # tokens at most that all other words share, by hash
 ROUNDS = 2
+TRAINERS = 32  # of a round, at most
 BATCH = 4096
 NOISE, SHARED = 10, 64  # noise tokens for each token; drawn tokens that stand for them in a batch
 RATE, FIRST = 0.1, 1.0  # of a step; sum of squares that it starts from
@@ -178,32 +180,32 @@ class Trainer:
         found = np.flatnonzero(self.seen)
         for i in range(0, len(found), 10_000):
             at = found[i:i + 10_000]
-            yield _changes(at, self.seen[at], (self.model.rows[at] - self.before[at]) * self.seen[at, None])
+            yield _changes(at, self.seen[at], self.model.rows[at] - self.before[at])
 
 
-def _changes(at: np.ndarray, weight: np.ndarray, sums: np.ndarray) -> dict:
-    return {"at": at, "weight": weight, "sums": [x.tobytes() for x in sums]}
+def _changes(at: np.ndarray, weight: np.ndarray, change: np.ndarray) -> dict:
+    return {"at": at, "weight": weight, "change": [x.tobytes() for x in change.astype(np.float16)]}
 
 
-def _sums(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.float32).reshape(-1, SIZE + 1)
+def _change(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.float16).reshape(-1, SIZE + 1).astype(np.float32)
 
 
-def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    """Sums of the changes of each row, which come sorted by row."""
+def _averaged(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Weighted means of the changes of each row, which come sorted by row."""
     last = None
     for batch in batches:
         at, weight = batch["at"].to_numpy(), batch["weight"].to_numpy()
-        sums = _sums(batch["sums"])
+        sums = _change(batch["change"]) * weight[:, None]
         if last:
             at, weight, sums = (np.concatenate(x) for x in zip(last, (at, weight, sums), strict=True))
         if len(at):
             starts = np.flatnonzero(np.diff(at, prepend=-1))
             at, weight, sums = at[starts], np.add.reduceat(weight, starts), np.add.reduceat(sums, starts)
-            yield _changes(at[:-1], weight[:-1], sums[:-1])
+            yield _changes(at[:-1], weight[:-1], sums[:-1] / weight[:-1, None])
             last = at[-1:], weight[-1:], sums[-1:]
     if last:
-        yield _changes(*last)
+        yield _changes(last[0], last[1], last[2] / last[1][:, None])
 
 
 def contexts(tokens: list[np.ndarray], end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -307,14 +309,14 @@ def train(docs: DataFrame, counts: DataFrame, doc_id: str = "doc_id", text: str
                 yield from trainer.learned()
         return run
 
-    schema = "at long, weight float, sums binary"
+    schema = "at long, weight float, change binary"
     for k in range(ROUNDS if total else 0):
         share = docs.where(F.pmod(F.xxhash64(doc_id, text), F.lit(ROUNDS)) == k).select(F.col(text).alias("text"))
-        each = map_batches(share, rounds(k, scorer), schema).repartition("at").sortWithinPartitions("at")
-        mean = map_batches(each, _added, schema).toArrow()
+        each = map_batches(share.coalesce(TRAINERS), rounds(k, scorer), schema).repartition("at").sortWithinPartitions("at")
+        mean = map_batches(each, _averaged, schema).select("at", "change").toArrow()
         if mean.num_rows:
             rows = scorer.model.rows.copy()
-            rows[mean["at"].to_numpy()] += _sums(mean["sums"]) / mean["weight"].to_numpy()[:, None]
+            rows[mean["at"].to_numpy()] += _change(mean["change"])
             scorer.model = Model(rows, model.starts)
     return scorer
 

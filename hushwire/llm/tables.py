@@ -5,6 +5,7 @@ from __future__ import annotations
 import ctypes
 import tempfile
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 import pyarrow as pa
@@ -30,9 +31,33 @@ def saved(df: DataFrame, name: str) -> DataFrame:
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="hushwire-"))
     path = work_dir(spark, name)
     df.write.parquet(path)
+    for names in _noted:
+        names.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+_noted: list[list[str]] = []
+
+
+@contextmanager
+def noting_tables(names: list[str]) -> Iterator[None]:
+    """Add the folders of tables that :func:`saved` writes inside to ``names``."""
+    _noted.append(names)
+    try:
+        yield
+    finally:
+        _noted.remove(names)
+
+
+def remove_tables(spark: SparkSession, names: list[str], needed: DataFrame) -> None:
+    """Remove noted tables, except those that ``needed`` reads, and forget them."""
+    read = {f.rsplit("/", 1)[0] for f in needed.inputFiles()}
+    for path in [p for p in names if not any(r.endswith(p.split(":")[-1]) for r in read)]:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        names.remove(path)
+
+
 def text_key(text: Column) -> Column:
     """128-bit digest of a text (null counts as empty).
 

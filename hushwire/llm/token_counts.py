@@ -2,13 +2,14 @@
 
 A tokenizer needs memory in proportion to the text it is given.  A huge text is
 therefore encoded in chunks that overlap, and the counts are spliced where both
-encodings agree: at a place where a space follows a non-space character, both
-have a token boundary, and both have the same boundaries from there to the last
-such place in the overlap.  The tokenizer splits text into words from left to
+encodings agree: at a place where a space follows a non-space character, or a
+punctuation mark or line break a letter, both have a token boundary, and both
+have the same boundaries from there to the last such place in the overlap.  The tokenizer splits text into words from left to
 right without looking back, so from such a common boundary on, both encodings
 would continue alike.  Where a chunk's overlap has no such stretch, for example
 inside one endless word, the overlap is widened until it has, in the end to the
-whole text so far.
+whole text so far.  The next chunk is then as long as that, so that a text
+without any such place is encoded about twice in all.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from hushwire.llm.tokens import load_tokenizer, tokenizer_file
 
 CHUNK = 65_536  # characters
 OVERLAP = 512
+STOPS = "\n\t,.;:!?()[]\"，。、；：！？（）「」『』《》…·।؟،؛"  # marks that end a word wherever they follow a letter
 LIMIT = 1024  # tokens; longer documents are marked
 
 
@@ -36,7 +38,8 @@ def _starts(tokenizer, text: str, at: int) -> np.ndarray:
 
 def _common(text: str, left: np.ndarray, right: np.ndarray, begin: int, end: int) -> int | None:
     """A boundary in [begin, end) from which both encodings agree up to the last boundary there."""
-    breaks = [i for i in range(begin + 1, end) if text[i] == " " and not text[i - 1].isspace()]
+    breaks = [i for i in range(begin + 1, end)
+              if (text[i] == " " and not text[i - 1].isspace()) or (text[i] in STOPS and text[i - 1].isalpha())]
     if len(breaks) < 3:
         return None
     first, last = breaks[0], breaks[-1]
@@ -64,8 +67,9 @@ def count_long(tokenizer, text: str, chunk: int = CHUNK, overlap: int = OVERLAP)
                 total += int(np.count_nonzero((starts >= begin) & (starts < cut)))
                 begin, at, starts, end = cut, back, following, nxt
                 break
-            if back == at:  # this chunk and the next become one
-                starts, end = following, nxt
+            if back == at:  # this chunk and the next become one, twice as long as before
+                end = min(len(text), max(nxt, 2 * end - at))
+                starts = following if end == nxt else _starts(tokenizer, text[at:end], at)
                 break
             wide *= 4
     return total + int(np.count_nonzero(starts >= begin))

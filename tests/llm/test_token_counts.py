@@ -19,7 +19,7 @@ def test_counts(odd_docs, no_docs):
 def test_splicing_at_any_cut():
     t = load_tokenizer(tokenizer_file(FILES[0]))
     rng = random.Random(5)
-    parts = [" ", "  ", "\n", "\n\n ", "don't", "é", " ", "漢字", "12345", "<|endoftext|>", "...", "\x1c", "😀", "a" * 70]
+    parts = [" ", "  ", "\n", "\n\n ", "don't", "é", " ", "漢字", "漢字，漢。", "a.b", "12345", "<|endoftext|>", "...", "\x1c", "😀", "a" * 70]
     for k in range(60):
         words = prose(k, 60).split()
         text = "".join(rng.choice(parts) if rng.random() < 0.3 else " " + rng.choice(words) for _ in range(300))
@@ -27,6 +27,23 @@ def test_splicing_at_any_cut():
         assert token_counts.count_long(t, text, chunk=rng.randint(40, 400), overlap=rng.randint(5, 60)) == want
 
 
+def test_long_texts_without_spaces():
+    """Punctuation is enough to splice at; a text without any is encoded about twice."""
+    t, rng = load_tokenizer(tokenizer_file(FILES[0])), random.Random(2)
+    for stops in ("，。", ""):
+        text = "".join(rng.choice("山川水火土木金石田日月星人口手足") + (rng.choice(stops) if stops and rng.random() < 0.1 else "") for _ in range(60_000))
+        encoded = []
+
+        class Counting:
+            def encode(self, part, add_special_tokens):
+                encoded.append(len(part))
+                return t.encode(part, add_special_tokens=add_special_tokens)
+
+        want = len(t.encode(text, add_special_tokens=False).ids)
+        assert token_counts.count_long(Counting(), text, chunk=2000, overlap=100) == want
+        assert sum(encoded) < (1.3 if stops else 5) * len(text)
+
+
 def test_piecewise_ids_equal_whole_texts(spark, sf001):
     texts = [t or "" for _, t in odd_documents()]
     texts += [r.text for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()]
