@@ -56,11 +56,12 @@ class Model:
     """All parameters in one table: a row for each token, each class, and each row of the places' matrices.
 
     The last column is the bias.  Tokens are numbered by falling frequency, so a
-    class is a range of them.
+    class is a range of them.  An untrained model travels to the tasks as the
+    ``frequency`` that it starts from, a trained one with 16-bit vectors.
     """
 
-    def __init__(self, rows: np.ndarray, starts: np.ndarray):
-        self.rows, self.starts = rows, starts  # the first token of each class, and the end
+    def __init__(self, rows: np.ndarray, starts: np.ndarray, frequency: np.ndarray | None = None):
+        self.rows, self.starts, self.frequency = rows, starts, frequency  # the first token of each class, and the end
         self.size = starts[-1]
         self.places = rows[-2 * SIZE:, :SIZE].reshape(2, SIZE, SIZE)
 
@@ -72,7 +73,16 @@ class Model:
         rows = np.random.default_rng(1).normal(0, 0.1, (len(each) + 2 * SIZE, SIZE + 1)).astype(np.float32)
         rows[:len(each), SIZE] = np.log(each)
         rows[len(each):] = np.eye(SIZE, SIZE + 1)[np.arange(2 * SIZE) % SIZE] * 0.5
-        return Model(rows, starts)
+        return Model(rows, starts, frequency)
+
+    def __reduce__(self) -> tuple:
+        if self.frequency is not None:
+            return Model.start, (self.frequency,)
+        return Model.of, (self.rows[:, :SIZE].astype(np.float16), self.rows[:, SIZE], self.starts)
+
+    @staticmethod
+    def of(vectors: np.ndarray, biases: np.ndarray, starts: np.ndarray) -> Model:
+        return Model(np.column_stack([vectors.astype(np.float32), biases]), starts)
 
     def guess(self, one: np.ndarray, two: np.ndarray) -> np.ndarray:
         """Predicted vectors, and a 1 that the bias is multiplied with."""
