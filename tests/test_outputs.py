@@ -78,6 +78,24 @@ def test_block_checks_and_rates(spark, odd_dir, model):
     assert got == {s: (n, len(stopped[s]), len(set(stopped[s]))) for s, n in sent.items()}
 
 
+def test_top_blockers_and_disguised_ids(spark, odd_dir, model):
+    counts = Counter(a for a, b in model.edges if a != b)
+    events = Counter(a for _, (a, b) in model.blocks if a != b)
+    order = sorted(counts, key=lambda a: (-counts[a], a.encode()))[:100]
+    got = sorted(jobs.top_blockers(spark, odd_dir).collect())
+    assert [(r.blocker, r.n_blocked, r.events) for r in got] == [(a, counts[a], events[a]) for a in order]
+
+    def plain(user):
+        return user.strip(" ").lower()
+
+    hits = set()
+    for seq, m in model.messages.items():
+        if m["sender"] is not None and model.verdict(m)[0] == "delivered":
+            if any(since <= seq and (plain(a), plain(b)) == (plain(m["recipient"]), plain(m["sender"])) for (a, b), since in model.edges.items()):
+                hits.add(seq)
+    assert {r.seq for r in jobs.blocked_if_normalized(spark, odd_dir).collect()} == hits
+
+
 def test_rules_of_partitions_and_their_history(spark, odd_dir, model):
     part = {e["seq"]: e["partition_no"] for e in model.block_events}
     rules = defaultdict(list)
