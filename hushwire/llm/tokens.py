@@ -6,11 +6,16 @@ yet in bulk, and joins the stored ids.  The result equals encoding the text in
 one go: a tokenizer that splits words before merging never merges across a
 space that follows a non-space character.  Texts with other spacing, or with
 the text of a special token, are encoded as a whole.
+
+A new piece of Latin words, punctuation and single line breaks is put together
+from those units, since such a tokenizer splits there too.  New units go
+straight to the merge rules, which takes a fraction of a full encoding.
 """
 
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 
@@ -18,7 +23,10 @@ from hushwire.llm.tables import clear_between_passes
 
 MAX_PIECES = 1_000_000  # distinct pieces kept per Python worker; beyond that the store starts afresh
 LINE = 64  # pieces encoded in one line
-FIRST = "\0"  # marks the piece that opens a text; all others follow a space
+FIRST = "\0"  # marks a piece without a space before it, such as the one that opens a text
+LETTERS = "A-Za-zÀ-ÖØ-öø-ÿŒœ"
+MARKS = r"!-&(-/:-@\[-`{-~"  # no apostrophe: tokenizers keep endings such as 's together
+UNITS = re.compile(f"[{LETTERS}]+|[{MARKS}]+|\n")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -52,6 +60,7 @@ class PieceEncoder:
         self.special = list(added)
         self.mark, self.mark_id = next(iter(added.items()), (None, -1))
         self.pieces: dict[str, bytes] = {}
+        self.spelling = {ord(c): self._spelled(c) for c in map(chr, range(0x180)) if c == " " or UNITS.match(c)}
 
     @staticmethod
     def of(path: str) -> PieceEncoder:
@@ -62,8 +71,37 @@ class PieceEncoder:
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
 
+    def _spelled(self, character: str) -> str:
+        """A character as the merge rules see it; empty where the tokenizer drops it."""
+        normalizer = self.tokenizer.normalizer
+        text = normalizer.normalize_str(character) if normalizer else character
+        return "".join(part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text))
+
+    def _unit(self, unit: str) -> bytes:
+        ids = self.pieces.get(unit)
+        if ids is None:
+            text = (unit[1:] if unit[0] == FIRST else " " + unit).translate(self.spelling)
+            tokens = self.tokenizer.model.tokenize(text) if text else []
+            ids = self.pieces[unit] = b"".join([t.id.to_bytes(self.dtype.itemsize, "little") for t in tokens])
+        return ids
+
     def _learn(self, pieces: list[str]) -> None:
-        """Encode new pieces in short lines, each piece followed by a special token."""
+        """Encode new pieces: from their units where they have no other characters."""
+        others = []
+        for piece in pieces:
+            opens = piece[0] == FIRST
+            units = UNITS.findall(piece)
+            if sum(map(len, units)) + opens < len(piece) or piece[0] == "\n" or "\n\n" in piece:
+                others.append(piece)
+            elif len(units) > 1 or opens:
+                self.pieces[piece] = b"".join(
+                    [self._unit(u if i == 0 and not opens else FIRST + u) for i, u in enumerate(units)])
+            else:
+                self._unit(piece)
+        self._learn_others(others)
+
+    def _learn_others(self, pieces: list[str]) -> None:
+        """Encode pieces in short lines, each piece followed by a special token."""
         lines = [pieces[i:i + LINE] for i in range(0, len(pieces), LINE)]
         for at in range(0, len(lines), 1000):
             some = lines[at:at + 1000]
