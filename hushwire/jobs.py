@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hushwire.operators import graph, masking, records, rules
+from hushwire.plans import abuse
 from hushwire.plans import analytics as an
 from hushwire.plans import moderation as mod
 from hushwire.plans import rule_effects as effects
@@ -384,6 +385,18 @@ def hourly_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return an.hourly_counts(mod.message_audit(_feeds(spark, base_dir)))
 
 
+# ------------------------------------------------------------ abuse that rules miss
+
+def disguised_terms(spark: SparkSession, base_dir: str, min_length: int = 5) -> DataFrame:
+    """Words of delivered messages one character away from a banned term in force."""
+    return abuse.disguised_terms(_feeds(spark, base_dir), min_length)
+
+
+def spam_campaigns(spark: SparkSession, base_dir: str, limit: int = 3) -> DataFrame:
+    """Nearly equal messages sent to at least ``limit`` recipients within a short time."""
+    return abuse.spam_campaigns(_feeds(spark, base_dir).messages(), limit)
+
+
 # ------------------------------------------------------------ effects of rules
 
 def hold_time_errors(spark: SparkSession, base_dir: str, hours: tuple[int, ...] = effects.HOLD_HOURS) -> DataFrame:
