@@ -404,6 +404,11 @@ def hold_time_errors(spark: SparkSession, base_dir: str, hours: tuple[int, ...]
     return effects.hold_time_errors(_feeds(spark, base_dir), fd.read_table(spark, base_dir, fd.ARRIVALS), hours)
 
 
+def switchover_diff(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Messages that a service judging on arrival, per log partition, treats differently."""
+    return effects.switchover_diff(_feeds(spark, base_dir), fd.read_table(spark, base_dir, fd.ARRIVALS))
+
+
 def redact_history(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Correct delivered messages by all rules known today; returns the withdrawals and new texts.
 

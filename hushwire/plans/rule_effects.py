@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hushwire.functions.jsonrec import decode_flat_records
 from hushwire.functions.text import lowered_word_runs
 from hushwire.operators import blocking, masking
+from hushwire.operators.records import BLOCK_FIELDS
 from hushwire.plans import moderation as mod
 from hushwire.session import ensure_checkpoint_dir
 from hushwire.sources import feeds as fd
@@ -23,26 +25,51 @@ def _status(blocked: str) -> Column:
     return F.when(F.col(blocked), F.lit(mod.BLOCKED)).otherwise(F.lit(mod.DELIVERED))
 
 
-def late_rule_verdicts(f: mod.Feeds, receipts: DataFrame) -> DataFrame:
-    """Messages whose verdict differs when rules count by arrival instead of by seq.
+def _two_verdicts(f: mod.Feeds, messages: DataFrame, edges: DataFrame, terms: DataFrame, scoped: bool = False) -> DataFrame:
+    """``messages`` with two different verdicts: by seq, and by arrival under rules whose ``since`` is a time of arrival.
 
-    The second verdict comes from the same code with arrival times in place of
-    seqs: a rule starts when the first of its events arrives.
+    The second verdict comes from the same code with arrival times in place of seqs.
     """
-    by_seq = mod.judge_frames(fd.with_arrival(f.messages(), receipts), f.edges(), f.terms(),
-                              mask_strategy=f.mask_strategy)
+    by_seq = mod.judge_frames(messages, f.edges(), f.terms(), mask_strategy=f.mask_strategy)
     rows = by_seq.withColumnsRenamed({"blocked": "blocked_by_seq", "masked_text": "text_by_seq",
                                       "seq": "message", "arrival_us": "seq"})
-    first = F.min("arrival_us").alias("since")
-    edges = fd.with_arrival(f.blocks(), receipts).groupBy("blocker", "blocked").agg(first)
-    terms = fd.with_arrival(f.words(), receipts).groupBy("word").agg(first)
-    both = mod.judge_frames(rows, edges, terms, mask_strategy=f.mask_strategy).withColumnRenamed("masked_text", "text_by_arrival")
+    both = mod.judge_frames(rows, edges, terms, scoped=scoped, mask_strategy=f.mask_strategy).withColumnRenamed(
+        "masked_text", "text_by_arrival")
     differs = (F.col("blocked") != F.col("blocked_by_seq")) | ~F.col("text_by_seq").eqNullSafe(F.col("text_by_arrival"))
     return both.filter(differs).select(
         F.col("message").alias("seq"), "key", "sender", "recipient", _status("blocked_by_seq").alias("status_by_seq"),
         _status("blocked").alias("status_by_arrival"), "text_by_seq", "text_by_arrival")
 
 
+def late_rule_verdicts(f: mod.Feeds, receipts: DataFrame) -> DataFrame:
+    """Messages whose verdict differs when a rule starts as the first of its events arrives, instead of by seq."""
+    first = F.min("arrival_us").alias("since")
+    edges = fd.with_arrival(f.blocks(), receipts).groupBy("blocker", "blocked").agg(first)
+    terms = fd.with_arrival(f.words(), receipts).groupBy("word").agg(first)
+    return _two_verdicts(f, fd.with_arrival(f.messages(), receipts), edges, terms)
+
+
+def switchover_diff(f: mod.Feeds, receipts: DataFrame) -> DataFrame:
+    """Messages that a per-partition service judging on arrival treats differently, with both verdicts.
+
+    Such a service knows only the rules that reached a message's log partition
+    before it.  It keeps blocked ids in one comma-joined text, so an id with
+    commas blocks each of its parts instead, and a missing id the user ``null``.
+    Messages without text or with an empty sender, which it cannot handle, are left out.
+    """
+    blocks = decode_flat_records(f.scanned(fd.BLOCKS), "value", BLOCK_FIELDS, ["blockingUser"]).filter("reason is null").select(
+        "seq", "ts", "partition_no", F.col("blockingUser").alias("blocker"),
+        F.explode(F.split(F.coalesce("blockedUser", F.lit("null")), ",")).alias("blocked"))
+    first = F.min("arrival_us").alias("since")
+    edges = fd.with_arrival(blocks, receipts).groupBy("partition_no", "blocker", "blocked").agg(first)
+    terms = fd.with_arrival(f.words(), receipts).groupBy("partition_no", "word").agg(first)
+    messages = f.messages().filter(F.col("text").isNotNull() & (F.col("sender").isNull() | (F.col("sender") != "")))
+    return _two_verdicts(f, fd.with_arrival(messages, receipts), edges, terms, scoped=True).select(
+        "seq", "key", "sender", "recipient", F.col("status_by_arrival").alias("status_original"),
+        F.col("status_by_seq").alias("status_new"), F.col("text_by_arrival").alias("text_original"),
+        F.col("text_by_seq").alias("text_new"))
+
+
 def known_rules(events: DataFrame, *rule: str) -> DataFrame:
     """Per rule: ``since`` and ``known``, its events (seq, arrival_us) that came before all those of smaller seq.
 

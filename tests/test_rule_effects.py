@@ -70,6 +70,32 @@ def test_late_rules(spark, case):
     assert len(got) == len(want) > 0
 
 
+def test_switchover(spark, case):
+    base, m = case
+    edges, terms, want = {}, {}, {}
+    for e in m.block_events:
+        reason, f = decode(e["text_value"], ["blockingUser", "blockedUser"], ["blockingUser"])
+        if reason is None:
+            for part in ("null" if f["blockedUser"] is None else f["blockedUser"]).split(","):
+                edges.setdefault((e["partition_no"], f["blockingUser"], part), []).append(m.arrival(e["seq"], e["ts"]))
+    for e in m.word_events:
+        if w := normalize(e["text_value"]):
+            terms.setdefault((e["partition_no"], w), []).append(m.arrival(e["seq"], e["ts"]))
+    for seq, msg in m.messages.items():
+        if msg["text"] is None or msg["sender"] == "":
+            continue
+        at, part = m.arrival(seq, msg["ts"]), msg["partition_no"]
+        if msg["sender"] is not None and any(t <= at for t in edges.get((part, msg["recipient"], msg["sender"]), [])):
+            original = "blocked", None
+        else:
+            original = "delivered", mask(msg["text"], [w for (p, w), times in terms.items() if p == part and min(times) <= at])
+        if original != (new := m.verdict(msg)):
+            want[seq] = (msg["key"], msg["sender"], msg["recipient"], original[0], new[0], original[1], new[1])
+    got = jobs.switchover_diff(spark, base).collect()
+    assert {r.seq: tuple(r)[1:] for r in got} == want
+    assert len(got) == len(want) > 0
+
+
 @pytest.mark.parametrize("strategy", ["broadcast", "shuffle"])
 def test_hold_times(spark, case, strategy):
     base, m = case
