@@ -9,6 +9,8 @@ that persist state (sinks, merges, streams) write below the session's
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,9 @@ from hushwire.sources import feeds as fd
 # Default term for the single-term masking job.
 DEFAULT_MASK_TERM = "her"
 
+# Where the block risk stops learning and starts scoring.
+DEFAULT_CUT = datetime(2026, 3, 9, tzinfo=timezone.utc)
+
 
 def _feeds(spark: SparkSession, base_dir: str) -> mod.Feeds:
     return mod.Feeds(spark, base_dir)
@@ -397,6 +402,11 @@ def spam_campaigns(spark: SparkSession, base_dir: str, limit: int = 3) -> DataFr
     return abuse.spam_campaigns(_feeds(spark, base_dir).messages(), limit)
 
 
+def block_risk(spark: SparkSession, base_dir: str, cut: datetime = DEFAULT_CUT) -> DataFrame:
+    """Delivered messages from ``cut`` on, with the risk that the recipient blocks the sender."""
+    return abuse.block_risk(_feeds(spark, base_dir), cut)
+
+
 # ------------------------------------------------------------ effects of rules
 
 def hold_time_errors(spark: SparkSession, base_dir: str, hours: tuple[int, ...] = effects.HOLD_HOURS) -> DataFrame:

@@ -171,7 +171,7 @@ def unicode_case_leaks(f: mod.Feeds) -> DataFrame:
         "seq", F.col("masked_text").alias("text"), "text_unicode_case")
 
 
-def _resented(messages: DataFrame, blocks: DataFrame, window_us: int = HOUR_US) -> DataFrame:
+def resented(messages: DataFrame, blocks: DataFrame, window_us: int = HOUR_US) -> DataFrame:
     """Messages with ``resented``: whether the recipient blocks the sender within the window after it.
 
     A message's window touches two stretches of time.  In its own, the pair's
@@ -194,7 +194,7 @@ def _resented(messages: DataFrame, blocks: DataFrame, window_us: int = HOUR_US)
 def suggest_terms(f: mod.Feeds) -> DataFrame:
     """Words of delivered messages whose recipient then blocks the sender, with how much more often they occur there."""
     ensure_checkpoint_dir(f.spark)
-    judged = mod.judge_frames(_resented(f.messages(), f.blocks()), f.edges(), f.terms(), mask_strategy=f.mask_strategy)
+    judged = mod.judge_frames(resented(f.messages(), f.blocks()), f.edges(), f.terms(), mask_strategy=f.mask_strategy)
     delivered = judged.filter(~F.col("blocked") & F.col("text").isNotNull())
     # the empty word stands for the message itself, so one pass also gives the totals
     words = delivered.select("resented", F.explode_outer(F.concat(

@@ -91,3 +91,31 @@ def test_spam_campaigns_of_the_feed(spark, request, folder):
     rows = [(m["seq"], m["ts"].replace(tzinfo=None), m["sender"], m["recipient"], m["text"]) for m in Model(base).messages.values()]
     found = {(*r[:4], *(t.replace(tzinfo=None) for t in r[4:])) for r in jobs.spam_campaigns(spark, base, 1).collect()}
     assert found == campaigns(rows, 1)
+
+
+def test_block_risk(spark, sf0001, odd_dir):
+    for base in (sf0001, odd_dir):
+        model, cut = Model(base), jobs.DEFAULT_CUT
+        times = {e["seq"]: e["ts"] for e in model.block_events}
+        blocks = collections.defaultdict(list)
+        for seq, pair in model.blocks:
+            blocks[pair].append(times[seq])
+        want = {}
+        for seq, (_, sender, recipient, _) in model.moderate().items():
+            at = model.messages[seq]["ts"]
+            if at.replace(tzinfo=dt.timezone.utc) >= cut:
+                want[seq] = any(at <= t <= at + 24 * HOUR for t in blocks[recipient, sender])
+        rows = jobs.block_risk(spark, base).collect()
+        assert {r.seq: r.blocked_after for r in rows} == want and len(rows) == len(want)
+        assert all(0 <= r.risk <= 1 for r in rows)
+
+
+def test_block_risk_ranks_later_blocks_high(spark, sf0001):
+    rows = jobs.block_risk(spark, sf0001.replace("sf0.001", "sf0.1")).collect()
+    order = sorted(rows, key=lambda r: r.risk)
+    seen = wins = 0
+    for r in order:
+        seen += not r.blocked_after
+        wins += seen if r.blocked_after else 0
+    hits = sum(r.blocked_after for r in rows)
+    assert wins / hits / (len(rows) - hits) > 0.75
