@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from hushwire.functions.text import WORD_RUN, normalize_id
 from hushwire.operators import windows
+from hushwire.operators.blocking import mark_blocked
 from hushwire.plans.moderation import BLOCKED, DELIVERED, MALFORMED
 
 DAY_US = 86_400_000_000
 HOUR_US = 3_600_000_000
-SALTS = 32  # parts of a hot pair
 
 
 def utc_day(ts: str = "ts"):
@@ -101,17 +101,13 @@ def sender_block_rate(audit: DataFrame) -> DataFrame:
 def edge_block_hits(messages: DataFrame, edges: DataFrame) -> DataFrame:
     """Per edge, the accepted messages it stops (recipient = blocker, sender = blocked, seq >= since).
 
-    A busy pair's messages are dealt over ``SALTS`` join keys and counted
-    there; only those partial counts meet again.
+    These are the messages that the block check marks.  They are counted where
+    they were joined, so only partial counts of a busy pair meet again.
     """
-    m = messages.select("seq", "recipient", "sender", F.pmod(F.xxhash64("seq"), F.lit(SALTS)).cast("int").alias("salt"))
-    e = edges.select("blocker", "blocked", "since")
-    dealt = e.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    part = (m.join(dealt, (F.col("recipient") == F.col("blocker")) & (F.col("sender") == F.col("blocked"))
-                   & (F.col("salt") == F.col("_salt")) & (F.col("seq") >= F.col("since")))
-            .groupBy("blocker", "blocked", "_salt").agg(F.count(F.lit(1)).alias("n"), F.max("seq").alias("last")))
-    hits = part.groupBy("blocker", "blocked").agg(F.sum("n").alias("stopped"), F.max("last").alias("last_stopped_seq"))
-    return (e.join(hits, ["blocker", "blocked"], "left")
+    stopped = mark_blocked(messages.select("seq", "recipient", "sender"), edges).filter("blocked")
+    hits = stopped.groupBy(F.col("recipient").alias("blocker"), F.col("sender").alias("blocked")).agg(
+        F.count(F.lit(1)).alias("stopped"), F.max("seq").alias("last_stopped_seq"))
+    return (edges.select("blocker", "blocked", "since").join(hits, ["blocker", "blocked"], "left")
             .select("blocker", "blocked", "since", F.coalesce("stopped", F.lit(0)).cast("bigint").alias("stopped"),
                     "last_stopped_seq"))
 

@@ -6,6 +6,7 @@ import datetime as dt
 import pytest
 
 from hushwire import jobs
+from hushwire.plans import analytics
 from tests.model import Model, is_word, read
 
 DIRS = ["sf0001", "odd_dir"]
@@ -193,6 +194,14 @@ def test_components(spark, case):
     assert got == want
 
 
+def test_edges_are_not_multiplied_to_count_hits(spark):
+    messages = spark.createDataFrame([(i, "a", "b") for i in range(9)] + [(9, "a", None)], "seq long, recipient string, sender string")
+    edges = spark.createDataFrame([("a", "b", 4), ("b", "a", 0)], "blocker string, blocked string, since long")
+    hits = analytics.edge_block_hits(messages, edges)
+    assert sorted(map(tuple, hits.collect())) == [("a", "b", 4, 5, 8), ("b", "a", 0, 0, None)]
+    assert "Generate" not in hits._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_edge_hits_contact_and_variants(spark, case):
     base, m = case
     hits = {r["blocker"] + "\x00" + r["blocked"]: (r["stopped"], r["last_stopped_seq"])
