@@ -6,6 +6,7 @@ import datetime as dt
 import pytest
 
 from hushwire import jobs
+from hushwire.operators import rules
 from hushwire.plans import analytics
 from tests.model import Model, is_word, read
 
@@ -98,6 +99,15 @@ def test_block_store_changelog(spark, case):
         assert r["is_new"] == (m.edges[(a, b)] == seq)
 
 
+def test_long_block_lists_are_dealt_to_several_copies(spark, monkeypatch):
+    monkeypatch.setattr(rules, "LIST_PART", 3)
+    blocks = spark.createDataFrame([(i, None, "a", f"u{i % 20:02}") for i in range(50)] + [(50, None, "b", "a")],
+                                   "seq long, ts timestamp, blocker string, blocked string")
+    got = rules.block_store_changelog(blocks, rules.block_edges(blocks)).collect()
+    assert {r.seq: r.list_value for r in got} == {50: "a"} | {
+        i: ",".join(f"u{j:02}" for j in range(min(i + 1, 20))) for i in range(50)} and len(got) == 51
+
+
 def test_top_lists_and_mutual(spark, case):
     base, m = case
     nonself = {k: s for k, s in m.edges.items() if k[0] != k[1]}
