@@ -259,7 +259,7 @@ def ranked(docs: DataFrame, queries: DataFrame, top: int = TOP, query_id: str =
     if not count:
         return asked.limit(0).select("item_id", F.lit(0).alias("rank"), F.lit(0).cast("long").alias("doc_id"),
                                      F.lit(0).cast("long").alias("score"))
-    index = saved(build_index(docs, count, total, doc_id, text, segment), "term-grid")
+    index = saved(build_index(docs, count, total, doc_id, text, segment), "term-grid", rows_per_file=1)
     blocks = max(1, -(-asked.count() // QUERIES))
     words = weighted(index, asked.select("query", "text"), count).withColumn("block", F.pmod(F.hash("query"), F.lit(blocks)))
     found = search(index, words, blocks, top)

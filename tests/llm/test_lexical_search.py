@@ -2,7 +2,10 @@ import math
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from hushwire.llm import lexical_search
+from hushwire.llm.tables import noting_tables
 from tests.llm.conftest import odd_documents
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
@@ -52,3 +55,12 @@ def test_odd_documents_and_queries(spark, odd_docs, no_docs):
         assert shown(lexical_search.ranked(odd_docs, asked, top, segment=700)) == brute(odd_documents(), items, top)
     assert shown(lexical_search.ranked(no_docs, asked)) == []
     assert shown(lexical_search.ranked(odd_docs, asked.limit(0))) == []
+
+
+def test_segments_are_stored_apart(spark, odd_docs):
+    """Tasks load a file's segments together, so there is one in each."""
+    asked, tables = spark.createDataFrame([(1, "river stone")], "item_id long, text string"), []
+    with noting_tables(tables):
+        lexical_search.ranked(odd_docs, asked, segment=700)
+    grid = spark.read.parquet(next(t for t in tables if "term-grid" in t)).select(F.input_file_name().alias("file"))
+    assert grid.count() == grid.distinct().count() > 3
