@@ -6,6 +6,7 @@ import itertools
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from hushwire import jobs
 from hushwire.plans import abuse
@@ -85,6 +86,17 @@ def test_spam_campaigns_of_varied_texts(spark):
     assert found == campaigns(rows, 3) and len(found) > 15
 
 
+def test_only_texts_with_three_rare_words_in_common_are_compared(spark):
+    # Made-up words; each pair of sets has one size and some words in common.
+    cases = [(n, shared) for n in (4, 5, 9, 10, 23, 40, 41, 50, 51, 62) for shared in (1, 2, -(-8 * n // 9))]
+    rows = [(n, shared, [f"w{i:02}" for i in range(n)], [f"w{i:02}" for i in range(shared)] + [f"x{i:02}" for i in range(n - shared)])
+            for n, shared in cases]
+    pairs = spark.createDataFrame(rows, "n int, shared int, a array<string>, b array<string>")
+    met = F.arrays_overlap(abuse._signatures(F.col("a")), abuse._signatures(F.col("b")))
+    for n, shared, found in pairs.select("n", "shared", met).collect():
+        assert found == (shared > 2 or n > 40)
+
+
 @pytest.mark.parametrize("folder", ["sf0001", "odd_dir"])
 def test_spam_campaigns_of_the_feed(spark, request, folder):
     base = request.getfixturevalue(folder)
