@@ -79,7 +79,7 @@ def publications(messages: DataFrame, edges: DataFrame, terms: DataFrame, after_
     rows, found = masking.with_candidates(passed, listed(terms, "word"), "text", lambda d: d["since"] <= F.col("seq"), fields=("known",))
     # the terms of each row with the moment from which they are known, in masking order
     rows = rows.withColumn("terms", F.transform(found, lambda d: F.struct(
-        d["word"].alias("word"), d["first"].alias("first"), d["pattern"].alias("pattern"),
+        d["word"].alias("word"), d["first"].alias("first"), d["pattern"].alias("pattern"), d["literal"].alias("literal"),
         F.greatest(effects.known_from(d["known"]), arrival).alias("from_us")))).drop(*masking.CANDIDATE_COLUMNS)
     changes = F.array_union(F.array(arrival), F.transform("terms", lambda d: d["from_us"]))
     moments = F.array_sort(F.filter(F.coalesce(changes, F.array(arrival)), lambda t: F.col("withdrawn_us").isNull() | (t < F.col("withdrawn_us"))))

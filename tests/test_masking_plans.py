@@ -1,9 +1,13 @@
 """Masking gives the same texts whichever way candidate terms reach the rows."""
 
+import random
+
 import pytest
+from pyspark.sql import functions as F
 
 from hushwire.operators import masking
 from hushwire.plans import moderation as mod
+from tests.model import mask
 
 
 @pytest.mark.parametrize("seq", ["seq", None])
@@ -16,3 +20,28 @@ def test_join_equals_broadcast(spark, odd_dir, seq):
     each = [sorted(masking.mask_texts(messages, terms, seq=seq, strategy=s, max_broadcast_terms=0).collect(), key=repr)
             for s in ("broadcast", "shuffle")]
     assert each[0] == each[1] and any("***" in (r.text or "") for r in each[0])
+
+
+def test_words_are_masked_in_one_pass(spark):
+    # made-up terms: 300 single words, all in the text, and a phrase that the text does not hold
+    words = [f"w{i:03d}" for i in range(300)]
+    terms = spark.createDataFrame([(w, 0) for w in [*words, "w007 w009"]], "word string, since bigint")
+    rows, cands = masking.with_candidates(spark.createDataFrame([(1, " ".join(words))], "seq bigint, text string"), terms,
+                                          "text", lambda d: d["since"] <= F.col("seq"))
+    assert rows.select(F.size(masking._steps(F.col("text"), cands, False))).first()[0] == 1
+    assert masking.mask_texts(rows, terms).first()["text"] == " ".join(["***"] * 300)
+
+
+@pytest.mark.parametrize("strategy", ["broadcast", "shuffle"])
+def test_order_of_terms(spark, strategy):
+    # made-up texts and terms of few different parts, so that terms often overlap
+    draw = random.Random(5)
+    parts = ["a", "B", "c", "é", " ", " ", " ", "+", "*", "-"]
+    texts = ["".join(draw.choices(parts, k=draw.randint(1, 25))) for _ in range(400)]
+    terms = sorted({"".join(draw.choices(parts, k=draw.randint(1, 4))).lower().strip() for _ in range(60)} - {""})
+    df = spark.createDataFrame(list(enumerate(texts)), "seq bigint, text string")
+    table = spark.createDataFrame([(w, 0) for w in terms], "word string, since bigint")
+    out = masking.mask_texts(df, table, strategy=strategy, out="masked", count_hits=True).collect()
+    assert {r.text: r.masked for r in out} == {t: mask(t, terms) for t in texts}
+    plain = masking.mask_texts(df, table, strategy=strategy, out="masked").collect()
+    assert {r.seq: r.masked for r in plain} == {r.seq: r.masked for r in out}
