@@ -8,6 +8,7 @@ import pytest
 
 from hushwire import jobs
 from hushwire.operators import masking, records
+from hushwire.session import stored
 from hushwire.sources import kafka
 from tests.model import Model, mask, normalize, read
 
@@ -138,3 +139,15 @@ def test_topic_columns(spark):
     out = kafka.topic_rows(spark.createDataFrame(
         [("room", "{}", 0, 7)], "key string, value string, source_partition int, source_offset long")).first()
     assert (out.key, out.value, out.headers[0].key, bytes(out.headers[0].value)) == ("room", "{}", "source", b"0:7")
+
+
+def test_stored_rows_are_computed_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    assert sorted(r.id for r in stored(spark.range(10).mapInArrow(count, "id long"), "numbers").collect()) == list(range(10))
+    assert seen.value == 10
