@@ -14,6 +14,11 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def stored_keys(spark: SparkSession, path: str, key: str = "seq") -> DataFrame | None:
+    """Column ``key`` of the Parquet table at ``path``, or None where there is no table yet."""
+    return spark.read.parquet(path).select(key) if _table_exists(spark, path) else None
+
+
 def merge_new_rows(df: DataFrame, path: str, key: str = "seq") -> None:
     """Insert the rows of ``df`` whose ``key`` the Parquet table at ``path`` lacks; keep the others.
 
@@ -21,12 +26,8 @@ def merge_new_rows(df: DataFrame, path: str, key: str = "seq") -> None:
     nothing.  The new rows are found with a left anti join on the key (both
     sides shuffle on it once) and appended in one committed write.
     """
-    spark = df.sparkSession
-    if _table_exists(spark, path):
-        present = spark.read.parquet(path).select(key)
-        fresh = df.join(present, key, "left_anti")
-    else:
-        fresh = df
+    present = stored_keys(df.sparkSession, path, key)
+    fresh = df if present is None else df.join(present, key, "left_anti")
     fresh.write.mode("append").parquet(path)
 
 
