@@ -45,3 +45,13 @@ def test_order_of_terms(spark, strategy):
     assert {r.text: r.masked for r in out} == {t: mask(t, terms) for t in texts}
     plain = masking.mask_texts(df, table, strategy=strategy, out="masked").collect()
     assert {r.seq: r.masked for r in plain} == {r.seq: r.masked for r in out}
+
+
+def test_messages_keep_all_partitions(spark, scratch):
+    # made-up messages, each read twice; together they are far smaller than one partition may be
+    rows = spark.range(400).selectExpr("id % 200 as seq", "0 as partition_no", "id as log_offset", "timestamp_seconds(id % 200) as ts",
+                                       "'room' as key", """encode('{"from":"a","to":"b","text":"hello"}', 'UTF-8') as value""")
+    rows.write.parquet(f"{scratch}/chat_messages.parquet")
+    messages = mod.Feeds(spark, scratch).messages()
+    got = messages.groupBy(F.spark_partition_id()).count().collect()
+    assert len(got) == int(spark.conf.get("spark.sql.shuffle.partitions")) and sum(r["count"] for r in got) == 200
